@@ -34,7 +34,8 @@ def load_day(c="fecha_copia") -> Column:
 
 def delivery_day(c="delivery") -> Column:
     """The ``YYYY/MM/DD`` date embedded in a delivery name such as ``drop/2021/04/06/x.csv``."""
-    return F.to_date(F.regexp_extract(_col(c), r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
+    text = F.regexp_extract(_col(c), r"(\d{4}/\d{2}/\d{2})", 1)
+    return F.try_to_timestamp(text, F.lit("yyyy/MM/dd")).cast("date")
 
 
 def iso_week_monday(c) -> Column:

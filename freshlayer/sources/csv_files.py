@@ -16,20 +16,28 @@ inside quotes, LF or CRLF line ends, a leading UTF-8 BOM dropped.  A line holdin
 only whitespace is not a record.  The first record is the header.
 
 The parse yields one row per file (``kind='file'``) with the header and counts,
-one per data record (``kind='record'``) with its raw fields and the fields bound by
-lower-cased header name, and one per whitespace-only line (``kind='blank'``).
+one per data record (``kind='record'``) with its raw fields, the header's field
+count (``width``) and the fields bound by lower-cased header name (first
+occurrence), and one per whitespace-only line (``kind='blank'``, ``record_no`` =
+the number of data records before it).
 Records of files that are not valid UTF-8 are not emitted, only their file row.
 """
 
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's functions to the Python workers by value, so executors need
+# no installed copy of the package to run the parse.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BOM = b"\xef\xbb\xbf"
 _CHUNK = 20000
 
@@ -38,6 +46,7 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), True),
     T.StructField("record_no", T.LongType(), True),
     T.StructField("n_fields", T.IntegerType(), True),
+    T.StructField("width", T.IntegerType(), True),
     T.StructField("fields", T.ArrayType(T.StringType()), True),
     T.StructField("bound", T.ArrayType(T.StringType()), True),
     T.StructField("modification_time", T.TimestampType(), True),
@@ -122,6 +131,7 @@ def parse_file(
                 "kind": "record",
                 "record_no": data_rows,
                 "n_fields": n,
+                "width": width,
                 "fields": fields,
                 "bound": [fields[i] if 0 <= i < n else None for i in bind],
             })
@@ -130,6 +140,7 @@ def parse_file(
         "path": path,
         "kind": "file",
         "record_no": 0,
+        "width": width if header is not None else None,
         "modification_time": modification_time,
         "length": length,
         "valid_utf8": valid,

@@ -232,5 +232,27 @@ class LayerStore:
         return self.snapshot("final")
 
 
+def scan_layer(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    seed: DataFrame | None = None,
+    version: str = "fecha_copia",
+) -> DataFrame:
+    """Scan a day-partitioned layer table with its fixed schema plus ``day``.
+
+    An absent table is first created -- empty, or holding ``seed`` -- so a scan
+    never fails for lack of a table and never infers a schema.  ``day`` is the
+    partition column, so a filter on it prunes whole folders.
+    """
+    fs = FileSystem(spark)
+    if not fs.exists(path):
+        rows = seed if seed is not None else spark.createDataFrame([], schema)
+        rows.select(*schema.names).withColumn("day", load_day(version)).write.partitionBy(
+            "day"
+        ).parquet(path)
+    return spark.read.schema(_with_fields(schema, _DAY)).parquet(path)
+
+
 def empty_landed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LANDED_SCHEMA)
