@@ -54,3 +54,12 @@ def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` as a file stream: each new file of the table is
+    picked up once, in order, and remembered in the query's checkpoint."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder.rstrip("/"))
