@@ -15,6 +15,7 @@ import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,12 @@ def at(t):
     return F.lit(utc_text(t)).cast("timestamp")
 
 
+def archive_key_of(run_time, run_id: str) -> str:
+    """``raw/YYYY/MM/DD/<run id>.csv`` for the run time's UTC date."""
+    day = utc_text(run_time)[:10].replace("-", "/")
+    return f"raw/{day}/{run_id}.csv"
+
+
 @dataclass
 class RunResult:
     """What one run reports back: ``status`` is ``OK`` or ``ERROR``."""
@@ -194,29 +201,29 @@ class Pipeline:
         """Run one landed delivery file (``file`` holds its one row) end to end.
 
         The bytes are archived before any content gate, so a rejected file is
-        still kept; a rejected file appends nothing.
+        still kept; a rejected file appends nothing.  The file is parsed once and
+        the parse is kept for the gate and the append.
         """
         start = time.time()
         t = at(run_time)
         path = file.select("path").first()["path"]
         raw_rows = 0
-        key = None
+        key = archive_key_of(run_time, run_id)
+        parsed = parse_landed(file, BIND_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            archived = archiving.archive_rows(file, t, F.lit(run_id))
-            self.store.append_archive(archived, run_id)
-            key = archived.select("archive_key").first()["archive_key"]
-            parsed = parse_landed(file, BIND_NAMES)
+            self.store.append_archive(archiving.archive_rows(file, t, F.lit(run_id)), run_id)
             report = quality.gate_report(parsed).first()
             if report["failure"] is not None:
                 raise GateError(report["failure"])
             raw_rows = int(report["data_rows"])
-            batch = quality.scan_records(parsed)
-            self.store.append_raw(quality.as_raw_rows(batch, t), run_id)
+            self.store.append_raw(quality.as_raw_rows(quality.scan_records(parsed), t), run_id)
             self.build_intermediate(run_id, path)
             final_rows, removed = self.build_final(run_id)
         except (GateError, BadNumberError) as err:
             self.log_run(run_id, run_time, raw_rows, 0, 0, path, key, STATUS_ERROR, str(err))
             return RunResult("ERROR", run_id, raw_rows, 0, 0, str(err), round(time.time() - start, 2))
+        finally:
+            parsed.unpersist()
         self.log_run(run_id, run_time, raw_rows, final_rows, removed, path, key, STATUS_SUCCESS, None)
         return RunResult("OK", run_id, raw_rows, final_rows, removed, None, round(time.time() - start, 2))
 

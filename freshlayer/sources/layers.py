@@ -57,6 +57,13 @@ _DAY = T.StructField("day", T.DateType(), True)
 _RUN = T.StructField("run", T.StringType(), True)
 
 
+def by_day(df: DataFrame) -> DataFrame:
+    """Group rows of one load day into the same write tasks before a day-partitioned
+    write, so each day becomes a few files instead of one per task; adaptive
+    execution splits a day that is too large and merges small ones."""
+    return df.hint("rebalance", "day")
+
+
 def run_tag(run_id: str) -> str:
     """Short, path-safe tag naming a run in snapshot folder names."""
     return hashlib.sha1(run_id.encode("utf-8")).hexdigest()[:16]
@@ -206,7 +213,7 @@ class LayerStore:
         seqs = [int(n.split("-")[1]) for n in names if n.startswith("version-")]
         seq = (max(seqs) + 1) if seqs else 1
         target = f"{self.path(table)}/version-{seq:08d}-{run_tag(run_id)}"
-        df.select(*INT_COLUMNS).withColumn("day", load_day("fecha_copia")).write.partitionBy(
+        by_day(df.select(*INT_COLUMNS).withColumn("day", load_day("fecha_copia"))).write.partitionBy(
             "day"
         ).parquet(target)
         return target
@@ -248,7 +255,7 @@ def scan_layer(
     fs = FileSystem(spark)
     if not fs.exists(path):
         rows = seed if seed is not None else spark.createDataFrame([], schema)
-        rows.select(*schema.names).withColumn("day", load_day(version)).write.partitionBy(
+        by_day(rows.select(*schema.names).withColumn("day", load_day(version))).write.partitionBy(
             "day"
         ).parquet(path)
     return spark.read.schema(_with_fields(schema, _DAY)).parquet(path)
