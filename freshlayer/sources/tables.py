@@ -58,8 +58,17 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` as a file stream: each new file of the table is
-    picked up once, in order, and remembered in the query's checkpoint."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    picked up once, in order, and remembered in the query's checkpoint.
+
+    A table stored as a folder of part files streams that folder; a table stored
+    as a single file streams its parent folder filtered to that file name.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
