@@ -84,14 +84,19 @@ SELECT {RAW_COLUMNS_SQL} FROM (
 ) WHERE rn = 1
 """
 
-FINAL_FROM_STATE_SQL = f"""
+def final_sql(state: str) -> str:
+    """FINAL over the current-state relation ``state``: newest row per key, lineage last."""
+    return f"""
 SELECT {INT_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY id, muestra, resultado
          ORDER BY {NEWEST_FIRST_SQL}, ingestion_id DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-  FROM current_state
+  FROM {state}
 ) WHERE rn = 1
 """
 
+
+FINAL_FROM_STATE_SQL = final_sql("current_state")
+
 STRICT_TYPE_CAST_SQL = f"SELECT {RAW_COLUMNS_SQL} FROM ({TYPED_RAW_SQL})"
 
 LINEAGE_STAMP_SQL = (
@@ -260,7 +265,38 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_UPSERT_SOURCE_SQL}) s
                   WHERE s.id = t.id AND s.muestra = t.muestra AND s.resultado = t.resultado)
 """
 
+SNAPSHOT_DIFF_RUN_ID = "snapshot-diff"
+
 _NON_KEY = [c for c in INT_COLUMNS if c not in ("id", "muestra", "resultado")]
+
+_DIFF_SOURCE_SQL = (
+    f"SELECT {RAW_COLUMNS_SQL}, '{SNAPSHOT_DIFF_RUN_ID}' AS ingestion_id, "
+    f"'raw_history' AS source_file FROM ({LATEST_PER_KEY_SQL})"
+)
+_DIFF_NEW_STATE_SQL = f"""
+SELECT {INT_COLUMNS_SQL} FROM ({_DIFF_SOURCE_SQL})
+UNION ALL
+SELECT {INT_COLUMNS_SQL} FROM current_state t
+WHERE NOT EXISTS (SELECT 1 FROM ({_DIFF_SOURCE_SQL}) s
+                  WHERE s.id = t.id AND s.muestra = t.muestra AND s.resultado = t.resultado)
+"""
+_CHANGED_SQL = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _NON_KEY)
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({FINAL_FROM_STATE_SQL}),
+n AS ({final_sql("(" + _DIFF_NEW_STATE_SQL + ")")})
+SELECT coalesce(o.id, n.id) AS id, coalesce(o.muestra, n.muestra) AS muestra,
+       coalesce(o.resultado, n.resultado) AS resultado,
+       CASE WHEN o.o_seen IS NULL THEN 'inserted'
+            WHEN n.n_seen IS NULL THEN 'deleted'
+            WHEN {_CHANGED_SQL} THEN 'updated' ELSE 'unchanged' END AS change,
+       CAST(timezone('UTC', o.fecha_copia) AS DATE) AS old_day,
+       CAST(timezone('UTC', n.fecha_copia) AS DATE) AS new_day
+FROM (SELECT *, TRUE AS o_seen FROM o) o
+FULL OUTER JOIN (SELECT *, TRUE AS n_seen FROM n) n
+  ON o.id IS NOT DISTINCT FROM n.id AND o.muestra IS NOT DISTINCT FROM n.muestra
+ AND o.resultado IS NOT DISTINCT FROM n.resultado
+"""
 _ANY_DIFF_SQL = " OR ".join(f"t.{c} IS DISTINCT FROM s.{c}" for c in _NON_KEY)
 
 UPSERT_EFFECT_COUNTS_SQL = f"""
@@ -423,7 +459,7 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, how FINAL changes when the history is merged into the current state."""
     raw = _raw(spark, folder)
     state = _state(spark, folder)
-    src = stamped(latest_typed(raw), "snapshot-diff", "raw_history")
+    src = stamped(latest_typed(raw), SNAPSHOT_DIFF_RUN_ID, "raw_history")
     new_state = _upsert(state, src, VARIANT_CALLS, check_unique=False)
     return reports.snapshot_diff(final_of(state), final_of(new_state))
 

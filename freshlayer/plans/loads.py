@@ -17,7 +17,7 @@ from freshlayer.operators.dedup import latest_per_key
 from freshlayer.operators.typing import number_failures
 from freshlayer.plans.history import FINAL_FROM_STATE_SQL, INT_COLUMNS_SQL, LATEST_PER_KEY_SQL
 from freshlayer.plans.history import latest_typed
-from freshlayer.plans.staging import LOAD_TIMES_SQL, NORMALIZED_SQL
+from freshlayer.plans.staging import BAD_POS_SQL, BAD_QUAL_SQL, LOAD_TIMES_SQL, NORMALIZED_SQL
 from freshlayer.plans.pipeline import GateError, Pipeline, at, log_row, results_frame
 from freshlayer.session import ensure_utc, fresh_dir
 from freshlayer.sources import tables
@@ -312,3 +312,37 @@ SELECT TIMESTAMPTZ '2025-01-06 05:00:07+00', '{LOG_RUN["run_id"]}', {LOG_RUN["ra
        '{LOG_RUN["archive_prefix"]}{LOG_RUN["archive_key"]}', '{LOG_RUN["input_file"]}',
        '{LOG_RUN["status"]}', NULL
 """
+
+WEEKLY_REPLAY_SQL = f"""
+WITH n AS ({NORMALIZED_SQL}),
+runs AS (
+  SELECT delivery, count(*) AS rows,
+         count(*) FILTER (WHERE id IS NULL OR muestra IS NULL OR resultado IS NULL) AS bad_keys,
+         count(*) FILTER (WHERE {BAD_POS_SQL} OR {BAD_QUAL_SQL}) AS bad_numbers
+  FROM n GROUP BY delivery
+),
+r AS (SELECT *, row_number() OVER (ORDER BY delivery) - 1 AS i, rows > 0 AND bad_keys = 0 AS accepted FROM runs),
+keys AS (
+  SELECT id, muestra, resultado, -1 AS i FROM raw_history
+  UNION ALL SELECT id, muestra, resultado, -1 FROM current_state
+  UNION ALL SELECT n.id, n.muestra, n.resultado, r.i FROM n JOIN r USING (delivery) WHERE r.accepted
+),
+first_seen AS (SELECT id, muestra, resultado, min(i) AS i FROM keys GROUP BY id, muestra, resultado),
+new_keys AS (SELECT i, count(*) AS k FROM first_seen GROUP BY i),
+c AS (
+  SELECT r.*,
+         coalesce((SELECT k FROM new_keys WHERE i = -1), 0)
+           + sum(coalesce(nk.k, 0)) OVER (ORDER BY r.i ROWS UNBOUNDED PRECEDING) AS keys_so_far,
+         (SELECT count(*) FROM raw_history)
+           + sum(CASE WHEN r.accepted THEN r.rows ELSE 0 END) OVER (ORDER BY r.i ROWS UNBOUNDED PRECEDING) AS raw_so_far,
+         (SELECT count(*) FILTER (WHERE {BAD_POS_SQL} OR {BAD_QUAL_SQL}) > 0 FROM raw_history)
+           OR bool_or(r.accepted AND r.bad_numbers > 0) OVER (ORDER BY r.i ROWS UNBOUNDED PRECEDING) AS poisoned
+  FROM r LEFT JOIN new_keys nk ON nk.i = r.i
+)
+SELECT delivery,
+       CASE WHEN accepted AND NOT poisoned THEN 'SUCCESS' ELSE 'ERROR' END AS status,
+       CAST(CASE WHEN accepted THEN rows ELSE 0 END AS BIGINT) AS filas_raw,
+       CAST(CASE WHEN accepted AND NOT poisoned THEN keys_so_far ELSE 0 END AS BIGINT) AS total_filas,
+       CAST(CASE WHEN accepted AND NOT poisoned THEN raw_so_far - keys_so_far ELSE 0 END AS BIGINT) AS removed
+FROM c
+"""

@@ -53,19 +53,20 @@ SELECT delivery,
 FROM ({NORMALIZED_SQL}) GROUP BY delivery
 """
 
-_BAD_POS_SQL = (
+# Number-check failures of a row's pos and qual text.
+BAD_POS_SQL = (
     r"(pos IS NOT NULL AND (NOT regexp_full_match(pos, '\s*[+-]?[0-9]+\s*') "
     r"OR TRY_CAST(regexp_replace(pos, '^\s+|\s+$', '', 'g') AS BIGINT) IS NULL))"
 )
-_BAD_QUAL_SQL = (
+BAD_QUAL_SQL = (
     r"(qual IS NOT NULL AND (NOT regexp_full_match(qual, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') "
     r"OR TRY_CAST(regexp_replace(qual, '^\s+|\s+$', '', 'g') AS DOUBLE) IS NULL))"
 )
 
 CAST_FAILURE_ROWS_SQL = f"""
-SELECT delivery, line_no, 'pos' AS column, pos AS value FROM ({NORMALIZED_SQL}) WHERE {_BAD_POS_SQL}
+SELECT delivery, line_no, 'pos' AS column, pos AS value FROM ({NORMALIZED_SQL}) WHERE {BAD_POS_SQL}
 UNION ALL
-SELECT delivery, line_no, 'qual' AS column, qual AS value FROM ({NORMALIZED_SQL}) WHERE {_BAD_QUAL_SQL}
+SELECT delivery, line_no, 'qual' AS column, qual AS value FROM ({NORMALIZED_SQL}) WHERE {BAD_QUAL_SQL}
 """
 
 _SRC = ", ".join(SOURCE_COLUMNS)

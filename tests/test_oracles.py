@@ -33,6 +33,7 @@ CASES = {
     "state_as_of": (history.state_as_of, history.STATE_AS_OF_SQL),
     "keyed_upsert": (history.keyed_upsert, history.KEYED_UPSERT_SQL),
     "upsert_effect_counts": (history.upsert_effect_counts, history.UPSERT_EFFECT_COUNTS_SQL),
+    "snapshot_diff": (history.snapshot_diff, history.SNAPSHOT_DIFF_SQL),
     "origin_summary": (history.origin_summary, history.ORIGIN_SUMMARY_SQL),
     "sample_result_summary": (history.sample_result_summary, history.SAMPLE_RESULT_SUMMARY_SQL),
     "chrom_summary": (history.chrom_summary, history.CHROM_SUMMARY_SQL),
@@ -53,6 +54,7 @@ CASES = {
     "layer_table_scan": (loads.layer_table_scan, loads.LAYER_TABLE_SCAN_SQL),
     "snapshot_replace": (loads.snapshot_replace, loads.SNAPSHOT_REPLACE_SQL),
     "run_log_append": (loads.run_log_append, loads.RUN_LOG_APPEND_SQL),
+    "weekly_replay": (loads.weekly_replay, loads.WEEKLY_REPLAY_SQL),
 }
 
 
