@@ -7,32 +7,29 @@ test.  Unmatched source rows are inserted; unmatched target rows are kept.
 Nothing is deleted.  Source rows with a NULL key part never match, so they are
 inserted again on every merge.
 
-Plan shape: ``left_anti`` of the target against the source, unioned with the
-source.  Both sides shuffle on the key only; when the source comes straight out of
-:func:`freshlayer.operators.dedup.latest_per_key`, it is already hash-partitioned
-on the key and Spark shuffles only the target.  No row of one side is broadcast:
-both sides grow with the data.
+Plan shape: the source and the target are unioned and one window per key tells
+whether the key has a source row; target rows of such keys are dropped.  That is a
+single pass over the source -- which usually is the deduplicated history, the most
+expensive input of the job -- and one shuffle on the key for both sides.  An
+anti-join would read the source twice (once for its rows, once for its keys).
+No side is broadcast: both grow with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshlayer.functions.keys import differs
+from freshlayer.functions.keys import any_null, differs
 from freshlayer.spec import VARIANT_CALLS, TableSpec
 
 
-class DuplicateSourceKeyError(ValueError):
-    """Raised when a merge source holds a non-NULL key more than once."""
+_SIDE = "__from_source"
+_HAS = "__key_has_source"
+_COUNT = "__source_rows"
 
 
-def assert_unique_source(source: DataFrame, spec: TableSpec = VARIANT_CALLS) -> None:
-    """Fail if any fully non-NULL key occurs twice in ``source``."""
-    complete = source.where(" AND ".join(f"`{k}` IS NOT NULL" for k in spec.key))
-    dupes = complete.groupBy(*spec.key).count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
-        raise DuplicateSourceKeyError("merge source holds a key more than once")
+DUPLICATE_SOURCE_KEY = "merge source holds a key more than once"
 
 
 def keyed_upsert(
@@ -41,17 +38,24 @@ def keyed_upsert(
     spec: TableSpec = VARIANT_CALLS,
     check_unique: bool = True,
 ) -> DataFrame:
-    """Replace matched target rows by source rows, insert new keys, keep the rest."""
-    if check_unique:
-        assert_unique_source(source, spec)
+    """Replace matched target rows by source rows, insert new keys, keep the rest.
+
+    With ``check_unique`` a non-NULL key held by two source rows fails the job when
+    it runs; the check rides on the same window, so it costs no extra pass.
+    """
     cols = list(spec.state_columns)
-    src = source.select(*cols)
-    kept = target.select(*cols).alias("t").join(
-        src.select(*spec.key).alias("s"),
-        [F.col(f"t.{k}") == F.col(f"s.{k}") for k in spec.key],
-        "left_anti",
+    both = source.select(*cols, F.lit(1).alias(_SIDE)).unionByName(
+        target.select(*cols, F.lit(0).alias(_SIDE))
     )
-    return src.unionByName(kept)
+    per_key = Window.partitionBy(*spec.key)
+    keep = (F.col(_SIDE) == 1) | any_null(spec.key) | (F.col(_HAS) == 0)
+    marked = both.withColumn(_HAS, F.max(_SIDE).over(per_key))
+    if check_unique:
+        dup = (F.col(_SIDE) == 1) & ~any_null(spec.key) & (F.col(_COUNT) > 1)
+        guard = F.when(dup, F.raise_error(F.lit(DUPLICATE_SOURCE_KEY)))
+        marked = marked.withColumn(_COUNT, F.sum(_SIDE).over(per_key))
+        keep = keep & guard.isNull()
+    return marked.where(keep).select(*cols)
 
 
 def upsert_effects(target: DataFrame, source: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame:

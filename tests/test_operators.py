@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freshlayer.functions.numbers import bad_value, typed_value
 from freshlayer.operators.dedup import latest_per_key, superseded
 from freshlayer.operators.typing import BadNumberError, strict_type_cast
-from freshlayer.operators.upsert import DuplicateSourceKeyError, keyed_upsert, upsert_effects
+from freshlayer.operators.upsert import DUPLICATE_SOURCE_KEY, keyed_upsert, upsert_effects
 from freshlayer.spec import INT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TableSpec
 
 
@@ -145,8 +145,8 @@ def test_upsert_insert_update_keep_and_null_overwrite(spark):
 def test_upsert_rejects_duplicate_source_keys(spark):
     target = state_rows(spark, [("a", "1", "P", 1.0, "old")])
     source = state_rows(spark, [("a", "1", "P", 1.0, "n"), ("a", "1", "P", 2.0, "n")])
-    with pytest.raises(DuplicateSourceKeyError):
-        keyed_upsert(target, source)
+    with pytest.raises(Exception, match=DUPLICATE_SOURCE_KEY):
+        keyed_upsert(target, source).collect()
     nulls = state_rows(spark, [(None, "1", "P", 1.0, "n"), (None, "1", "P", 2.0, "n")])
     assert keyed_upsert(target, nulls).count() == 3
 
