@@ -154,15 +154,36 @@ class Pipeline:
         return rows
 
     # ------------------------------------------------------------ INT merge
+    def fold_history(self, run_id: str) -> DataFrame:
+        """The newest typed row per key of all RAW, maintained incrementally.
+
+        The store keeps the deduplicated history together with the RAW runs it
+        covers.  A run folds in only the RAW runs not covered yet (its own batch, a
+        backfill landed since, or a batch whose merge failed), because the newest
+        row of ``A + B`` is the newest row of ``newest(A) + B`` under a total order.
+        Each run therefore reads the keys plus the new rows, not the whole history.
+        The number check covers exactly those new rows: the covered ones passed it
+        when they were folded, and a failed check folds nothing, so a bad number
+        keeps failing every later run.
+        """
+        previous = self.store.dedup_index(before_run=run_id)
+        rows, covered = previous if previous is not None else (None, set())
+        new_runs = self.store.raw_runs() - covered
+        delta = self.store.raw_of_runs(new_runs)
+        assert_numbers(delta)
+        typed = with_typed_columns(delta)
+        candidates = typed if rows is None else rows.unionByName(typed)
+        self.store.replace_dedup(latest_per_key(candidates), covered | new_runs, run_id)
+        return self.store.dedup_index()[0]
+
     def build_intermediate(self, run_id: str, source_file: str) -> DataFrame:
         """Merge the newest typed row per key of all RAW into INT, restamping lineage.
 
         Fails with :class:`BadNumberError` before writing anything if any RAW row
-        holds a bad number.  A repeated run starts from the INT it did not write.
+        not yet merged holds a bad number.  A repeated run starts from the INT it
+        did not write.
         """
-        raw = self.store.raw()
-        assert_numbers(raw)
-        source = latest_per_key(with_typed_columns(raw)).withColumns(
+        source = self.fold_history(run_id).withColumns(
             {"ingestion_id": F.lit(run_id), "source_file": F.lit(source_file)}
         )
         state = self.store.current(before_run=run_id)

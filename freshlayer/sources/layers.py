@@ -7,6 +7,8 @@ Layout under one root folder (any Hadoop file system the cluster shares)::
     archive/day=YYYY-MM-DD/run=<run id>/part-*.parquet   delivered bytes
     int/version-<seq>-<run tag>/day=YYYY-MM-DD/...       current-state snapshots
     final/version-<seq>-<run tag>/day=YYYY-MM-DD/...     published snapshots
+    dedup/version-<seq>-<run tag>/{rows,runs}/           newest typed row per key of
+                                                         RAW, and the RAW runs it covers
 
 Appends write only their own ``(day, run)`` partitions with dynamic partition
 overwrite, so a run that is repeated after a crash replaces its own rows instead of
@@ -39,8 +41,12 @@ from freshlayer.spec import (
     LOG_SCHEMA,
     RAW_COLUMNS,
     RAW_SCHEMA,
+    TYPED_RAW_SCHEMA,
 )
 
+# Name under which the base history (rows that predate the store) is folded.
+BASE_RUN = "__base__"
+
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), True),
     T.StructField("archive_key", T.StringType(), True),
@@ -238,6 +244,56 @@ class LayerStore:
     def final(self) -> DataFrame | None:
         return self.snapshot("final")
 
+    # ------------------------------------------------------ dedup index
+    def raw_runs(self) -> set[str]:
+        """Runs present in RAW (``BASE_RUN`` for the base table), from partition values."""
+        appended = self._read_appended("raw", RAW_SCHEMA)
+        runs = set() if appended is None else {r["run"] for r in appended.select("run").distinct().collect()}
+        if self.raw_base is not None:
+            runs.add(BASE_RUN)
+        return runs
+
+    def raw_of_runs(self, runs: set[str]) -> DataFrame:
+        """RAW rows of the given runs only (partition pruning on ``run``)."""
+        parts = []
+        if BASE_RUN in runs and self.raw_base is not None:
+            parts.append(self.raw_base.select(*RAW_COLUMNS))
+        others = sorted(r for r in runs if r != BASE_RUN)
+        appended = self._read_appended("raw", RAW_SCHEMA) if others else None
+        if appended is not None:
+            parts.append(appended.where(F.col("run").isin(others)).select(*RAW_COLUMNS))
+        if not parts:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def dedup_index(self, before_run: str | None = None) -> tuple[DataFrame, set[str]] | None:
+        """The newest deduplicated history and the RAW runs folded into it; with
+        ``before_run``, the newest one that run did not write."""
+        base = self.path("dedup")
+        names = [n for n in self.fs.children(base) if n.startswith("version-")
+                 and self.fs.exists(f"{base}/{n}/rows/_SUCCESS")]
+        if before_run is not None:
+            names = [n for n in names if not n.endswith(f"-{run_tag(before_run)}")]
+        if not names:
+            return None
+        target = f"{base}/{names[-1]}"
+        runs = {r["run"] for r in self.spark.read.schema("run string").parquet(f"{target}/runs").collect()}
+        return self.spark.read.schema(TYPED_RAW_SCHEMA).parquet(f"{target}/rows"), runs
+
+    def replace_dedup(self, rows: DataFrame, runs: set[str], run_id: str) -> None:
+        """Write a new dedup version; it counts once its ``rows/_SUCCESS`` exists."""
+        names = self.fs.children(self.path("dedup"))
+        seqs = [int(n.split("-")[1]) for n in names if n.startswith("version-")]
+        seq = (max(seqs) + 1) if seqs else 1
+        target = f"{self.path('dedup')}/version-{seq:08d}-{run_tag(run_id)}"
+        self.spark.createDataFrame([(r,) for r in sorted(runs)], "run string").coalesce(1).write.parquet(
+            f"{target}/runs"
+        )
+        rows.select(*RAW_COLUMNS).write.parquet(f"{target}/rows")
+
 
 def scan_layer(
     spark: SparkSession,

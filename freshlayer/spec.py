@@ -66,6 +66,11 @@ INT_SCHEMA = _struct(
     INT_COLUMNS,
     {"pos": T.LongType(), "qual": T.DoubleType(), "fecha_copia": T.TimestampType()},
 )
+# RAW's columns with the numbers typed, as the deduplicated history holds them.
+TYPED_RAW_SCHEMA = _struct(
+    RAW_COLUMNS,
+    {"pos": T.LongType(), "qual": T.DoubleType(), "fecha_copia": T.TimestampType()},
+)
 LOG_COLUMNS = (
     "fecha_proceso", "ingestion_id", "filas_raw", "total_filas_tabla_unificado",
     "filas_duplicadas_removidas", "ruta_gcs", "archivo", "status", "error",
