@@ -282,3 +282,20 @@ def column_profile(raw: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame
         F.max(length).cast("int").alias("max_len"),
     )
     return out
+
+
+def spelling_variants(df: DataFrame, columns) -> DataFrame:
+    """Values that differ only in case or surrounding spaces.
+
+    Groups the distinct ``columns`` tuples by their lower-cased, trimmed form and
+    keeps the forms written more than one way: ``spellings`` distinct tuples and the
+    ``rows`` they hold.  Two aggregations, the first folding repeats map-side.
+    """
+    cols = list(columns)
+    per_value = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    folded = per_value.select(*[F.lower(F.trim(c)).alias(f"{c}_norm") for c in cols], "n")
+    return (
+        folded.groupBy(*[f"{c}_norm" for c in cols])
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("rows"))
+        .where(F.col("spellings") > 1)
+    )

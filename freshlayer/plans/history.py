@@ -336,6 +336,20 @@ for _c in RAW_COLUMNS:
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_PROFILE_PARTS)
 
 
+KEY_SPELLING_VARIANTS_SQL = """
+SELECT lower(trim(id)) AS id_norm, lower(trim(muestra)) AS muestra_norm,
+       lower(trim(resultado)) AS resultado_norm, count(*) AS spellings, sum(n) AS rows
+FROM (SELECT id, muestra, resultado, count(*) AS n FROM raw_history GROUP BY id, muestra, resultado)
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+ORIGIN_SPELLING_VARIANTS_SQL = """
+SELECT lower(trim(origen)) AS origen_norm, count(*) AS spellings, sum(n) AS rows
+FROM (SELECT origen, count(*) AS n FROM raw_history GROUP BY origen)
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+
 # -------------------------------------------------------------------- jobs
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Newest history row per business key, numbers typed (the deduplicated table)."""
@@ -483,3 +497,13 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs, distinct values and text lengths of every history column."""
     return reports.column_profile(_raw(spark, folder))
 
+
+def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """History keys written several ways (case, surrounding spaces): the same key to a
+    reader, different keys to deduplication."""
+    return reports.spelling_variants(_raw(spark, folder), VARIANT_CALLS.key)
+
+
+def origin_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab origins written several ways (case, surrounding spaces), with their rows."""
+    return reports.spelling_variants(_raw(spark, folder), ["origen"])
