@@ -146,16 +146,27 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     return store.logs()
 
 
-def run_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the first landed delivery (path order) end to end; one result row."""
-    store = _store(spark, folder, "run-delivery")
+def _first_delivery_run(spark: SparkSession, folder: str, purpose: str):
+    store = _store(spark, folder, purpose)
     landed = tables.landed_files(store.spark, folder).where(F.col("path").startswith("landing/"))
     path = landed.agg(F.min("path").alias("p")).first()["p"]
     result = Pipeline(store).run_delivery(landed.where(F.col("path") == path), DELIVERY_RUN_ID,
                                           DELIVERY_RUN_TIME)
+    return store, result
+
+
+def run_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the first landed delivery (path order) end to end; one result row."""
+    store, result = _first_delivery_run(spark, folder, "run-delivery")
     return results_frame(store.spark, [result])
 
 
+def run_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The same end-to-end run, reporting its wall-clock duration as well."""
+    store, result = _first_delivery_run(spark, folder, "run-pipeline")
+    return results_frame(store.spark, [result], timed=True)
+
+
 def replay_idempotence(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first staged delivery twice (a week apart) and compare the two FINALs."""
     store = _store(spark, folder, "replay")

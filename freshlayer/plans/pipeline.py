@@ -93,7 +93,11 @@ class RunResult:
                 self.row_removed, self.error)
 
 
-def results_frame(spark: SparkSession, results: list[RunResult]) -> DataFrame:
+def results_frame(spark: SparkSession, results: list[RunResult], timed: bool = False) -> DataFrame:
+    """Run results as rows; ``timed`` adds each run's wall-clock ``duration_seconds``."""
+    if timed:
+        rows = [r.as_row() + (r.duration_seconds,) for r in results]
+        return spark.createDataFrame(rows, RESULT_SCHEMA + ", duration_seconds double")
     return spark.createDataFrame([r.as_row() for r in results], RESULT_SCHEMA)
 
 
