@@ -1,23 +1,13 @@
-"""Key expressions: exact equality joins, NULL-safe comparison and the concatenated key."""
+"""Key expressions: NULL parts, the concatenated key and NULL-safe differences."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def equal_on(left: DataFrame, right: DataFrame, key) -> Column:
-    """Plain ``=`` on every key part: a NULL part never matches (merge semantics)."""
-    return reduce(lambda a, b: a & b, [left[k] == right[k] for k in key])
-
-
-def same_on(left: DataFrame, right: DataFrame, key) -> Column:
-    """NULL-safe equality on every key part: NULL matches NULL (grouping semantics)."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
-
-
 def any_null(key) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
 

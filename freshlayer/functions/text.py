@@ -36,8 +36,3 @@ def delivery_day(c="delivery") -> Column:
     """The ``YYYY/MM/DD`` date embedded in a delivery name such as ``drop/2021/04/06/x.csv``."""
     text = F.regexp_extract(_col(c), r"(\d{4}/\d{2}/\d{2})", 1)
     return F.try_to_timestamp(text, F.lit("yyyy/MM/dd")).cast("date")
-
-
-def iso_week_monday(c) -> Column:
-    """Monday (UTC) of the ISO week holding a timestamp."""
-    return F.date_trunc("week", _col(c)).cast("date")

@@ -36,7 +36,6 @@ from freshlayer.functions.text import load_day
 from freshlayer.spec import (
     INT_COLUMNS,
     INT_SCHEMA,
-    LANDED_SCHEMA,
     LOG_COLUMNS,
     LOG_SCHEMA,
     RAW_COLUMNS,
@@ -152,12 +151,6 @@ class LayerStore:
             out = out.unionByName(p)
         return out
 
-    def raw_of_run(self, run_id: str) -> DataFrame:
-        appended = self._read_appended("raw", RAW_SCHEMA)
-        if appended is None:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return appended.where(F.col("run") == run_id).select(*RAW_COLUMNS)
-
     def append_log(self, row: DataFrame, run_id: str) -> None:
         self._append("logs", row.select(*LOG_COLUMNS), run_id, F.to_date("fecha_proceso"))
 
@@ -315,7 +308,3 @@ def scan_layer(
             "day"
         ).parquet(path)
     return spark.read.schema(_with_fields(schema, _DAY)).parquet(path)
-
-
-def empty_landed(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LANDED_SCHEMA)
