@@ -88,6 +88,15 @@ class FileSystem:
         path = self._path(p)
         return bool(path.getFileSystem(self._conf).exists(path))
 
+    def partition_values(self, p: str, depth: int, name: str) -> set[str]:
+        """Values of partition column ``name`` found ``depth`` folder levels below
+        ``p`` (a listing of folder names; no data file is opened)."""
+        path = self._path(p + "/*" * (depth - 1) + f"/{name}=*")
+        fs = path.getFileSystem(self._conf)
+        found = fs.globStatus(path) or []
+        unescape = self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        return {unescape(st.getPath().getName().split("=", 1)[1]) for st in found if st.isDirectory()}
+
     def children(self, p: str) -> list[str]:
         path = self._path(p)
         fs = path.getFileSystem(self._conf)
@@ -169,13 +178,10 @@ class LayerStore:
     def logged_runs(self) -> set[str]:
         """Run ids that already have an audit row under this root.
 
-        Only the ``run`` partition values are read, so this lists folders and never
-        scans log rows; the set grows with the number of runs, not with data.
+        Read from the ``run=`` folder names, so no log row is scanned; the set grows
+        with the number of runs, not with data.
         """
-        appended = self._read_appended("logs", LOG_SCHEMA)
-        if appended is None:
-            return set()
-        return {r["run"] for r in appended.select("run").distinct().collect()}
+        return self.fs.partition_values(self.path("logs"), 2, "run")
 
     def append_archive(self, files: DataFrame, run_id: str) -> None:
         """Keep delivered bytes: rows of ``path, archive_key, day, length, content``."""
@@ -239,9 +245,8 @@ class LayerStore:
 
     # ------------------------------------------------------ dedup index
     def raw_runs(self) -> set[str]:
-        """Runs present in RAW (``BASE_RUN`` for the base table), from partition values."""
-        appended = self._read_appended("raw", RAW_SCHEMA)
-        runs = set() if appended is None else {r["run"] for r in appended.select("run").distinct().collect()}
+        """Runs present in RAW (``BASE_RUN`` for the base table), from folder names."""
+        runs = self.fs.partition_values(self.path("raw"), 2, "run")
         if self.raw_base is not None:
             runs.add(BASE_RUN)
         return runs
