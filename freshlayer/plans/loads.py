@@ -105,7 +105,8 @@ def raw_append(spark: SparkSession, folder: str) -> DataFrame:
 def build_intermediate(spark: SparkSession, folder: str) -> DataFrame:
     """INT after merging the newest typed row per key of the whole history."""
     store = _store(spark, folder, "build-intermediate")
-    return Pipeline(store).build_intermediate(MERGE_RUN_ID, MERGE_SOURCE_FILE)
+    Pipeline(store).build_intermediate(MERGE_RUN_ID, MERGE_SOURCE_FILE)
+    return store.current()
 
 
 def build_final(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,12 +180,12 @@ class Pipeline:
         self.store.replace_dedup(latest_per_key(candidates), covered | new_runs, run_id)
         return self.store.dedup_index()[0]
 
-    def build_intermediate(self, run_id: str, source_file: str) -> DataFrame:
+    def build_intermediate(self, run_id: str, source_file: str) -> None:
         """Merge the newest typed row per key of all RAW into INT, restamping lineage.
 
         Fails with :class:`BadNumberError` before writing anything if any RAW row
         not yet merged holds a bad number.  A repeated run starts from the INT it
-        did not write.
+        did not write.  The new INT is ``store.current()``.
         """
         source = self.fold_history(run_id).withColumns(
             {"ingestion_id": F.lit(run_id), "source_file": F.lit(source_file)}
@@ -193,7 +193,6 @@ class Pipeline:
         state = self.store.current(before_run=run_id)
         merged = keyed_upsert(state, source, VARIANT_CALLS, check_unique=False)
         self.store.replace("int", merged, run_id)
-        return self.store.current()
 
     # ---------------------------------------------------------- FINAL build
     def build_final(self, run_id: str) -> tuple[int, int]:

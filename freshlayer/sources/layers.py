@@ -122,6 +122,8 @@ class LayerStore:
         self.raw_base = raw_base
         self.int_base = int_base
         self.log_base = log_base
+        # Committed versions never change, so one file listing per version suffices.
+        self._opened: dict[str, DataFrame] = {}
 
     # ----------------------------------------------------------------- paths
     def path(self, table: str) -> str:
@@ -229,7 +231,9 @@ class LayerStore:
         p = self._version_path(table, exclude_run=before_run)
         if p is None:
             return None
-        return self.spark.read.schema(_with_fields(INT_SCHEMA, _DAY)).parquet(p).select(*INT_COLUMNS)
+        if p not in self._opened:
+            self._opened[p] = self.spark.read.schema(_with_fields(INT_SCHEMA, _DAY)).parquet(p).select(*INT_COLUMNS)
+        return self._opened[p]
 
     def current(self, before_run: str | None = None) -> DataFrame:
         """INT: its newest snapshot, else the base table, else an empty table."""
