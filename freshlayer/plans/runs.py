@@ -1,4 +1,4 @@
-"""Named jobs over the run log, each with its reference SQL (DuckDB dialect)."""
+"""Named jobs over the run log, each with SQL stating its expected result (DuckDB dialect)."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshlayer.spec import (
     INT_SCHEMA,
@@ -72,3 +73,27 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+def landed_from_folder(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+    """Delivered files under ``root`` (recursively) in the landed-files layout.
+
+    ``binaryFile`` gives ``path, modificationTime, length, content``; paths are made
+    relative to ``root`` (``landing/...``, ``history/...``) so the delivery rules
+    that look at the path prefix apply.  ``stream=True`` returns a file stream that
+    picks up each new file once.  Spark's ``binaryFile`` listing may leave out
+    zero-byte files, so an empty delivery is best caught by the non-empty gate on
+    a table of landed files.
+    """
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    relative = F.regexp_extract("path", r"^.*?/\Q" + name + r"\E/(.*)$", 1)
+    reader = spark.readStream if stream else spark.read
+    files = reader.format("binaryFile").option("recursiveFileLookup", "true")
+    if stream:
+        files = files.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return files.load(root).select(
+        relative.alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )

@@ -29,12 +29,18 @@ LANDING_PREFIX = "landing/"
 
 
 class LandingIngest:
-    """Streams landed files into a :class:`LayerStore` rooted at ``root``."""
+    """Streams landed files into a :class:`LayerStore`.
 
-    def __init__(self, store: LayerStore, checkpoint: str):
+    The stream may be a table of landed files or
+    :func:`freshlayer.sources.tables.landed_from_folder` with ``stream=True``; only
+    paths under ``prefix`` are deliveries (``None`` takes every file).
+    """
+
+    def __init__(self, store: LayerStore, checkpoint: str, prefix: str | None = LANDING_PREFIX):
         self.store = store
         self.pipeline = Pipeline(store)
         self.checkpoint = checkpoint
+        self.prefix = prefix
 
     @classmethod
     def on_tables(cls, spark: SparkSession, folder: str, root: str) -> "LandingIngest":
@@ -48,7 +54,7 @@ class LandingIngest:
         return cls(store, f"{root}/checkpoint")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(F.col("path").startswith(LANDING_PREFIX))
+        files = batch if self.prefix is None else batch.where(F.col("path").startswith(self.prefix))
         order = files.select(
             "path",
             F.date_format("modification_time", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t"),

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns.
+"""Every job that has expected-result SQL returns exactly what the SQL returns.
 
 The SQL runs on DuckDB over the same Parquet tables; results are compared as
 multisets of rows with the same column names, on the clean and the odd data.
@@ -71,7 +71,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_expected_sql(spark, folder, con, name):
     job, sql = CASES[name]
     df = job(spark, folder)
     cols, expected = sql_rows(con, sql)
