@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,20 @@ def test_ingest_after_a_crash_mid_batch_adds_no_rows(spark, scratch):
     ingest.drain(tables.stream_table(spark, folder, "landed_files"))
     assert store.raw().count() == 6
     assert store.logs().count() == 2
+
+
+def test_ingest_streams_a_landing_folder(spark, scratch):
+    root = f"{scratch}/drop"
+    folder = f"{root}/landing/2024/01/15"
+    os.makedirs(folder)
+    with open(f"{folder}/b1.csv", "w") as f:
+        f.write(BATCH_1_CSV)
+    ingest = LandingIngest(LayerStore(spark, f"{scratch}/ingest"), f"{scratch}/ingest/checkpoint")
+    ingest.drain(tables.landed_from_folder(spark, root, stream=True))
+    with open(f"{folder}/b2.csv", "w") as f:
+        f.write(BATCH_2_CSV)
+    ingest.drain(tables.landed_from_folder(spark, root, stream=True))
+    assert ingest.store.raw().count() == 6
+    assert {r["ingestion_id"] for r in ingest.store.logs().collect()} == {
+        "landing/2024/01/15/b1.csv", "landing/2024/01/15/b2.csv"}
+    assert ingest.final().count() == 5
