@@ -16,9 +16,9 @@ inside quotes, LF or CRLF line ends, a leading UTF-8 BOM dropped.  A line holdin
 only whitespace is not a record.  The first record is the header.
 
 The parse yields one row per file (``kind='file'``) with the header and counts,
-one per data record (``kind='record'``) with its raw fields, the header's field
-count (``width``) and the fields bound by lower-cased header name (first
-occurrence), and one per whitespace-only line (``kind='blank'``, ``record_no`` =
+one per data record (``kind='record'``) with the header's field count (``width``),
+the fields bound by lower-cased header name (first occurrence) and, on request,
+the raw fields in file order, and one per whitespace-only line (``kind='blank'``, ``record_no`` =
 the number of data records before it).
 Records of files that are not valid UTF-8 are not emitted, only their file row.
 """
@@ -95,8 +95,13 @@ def parse_file(
     bind_names: Sequence[str],
     modification_time=None,
     length=None,
+    keep_fields: bool = False,
 ) -> Iterator[dict]:
-    """Yield the file row, then record and blank-line rows, of one CSV file."""
+    """Yield the file row, then record and blank-line rows, of one CSV file.
+
+    Records carry their fields bound by name; ``keep_fields`` also keeps the raw
+    fields in file order (for binding by position).
+    """
     content = bytes(content) if content is not None else b""
     text, first_bad, _ = _decode(content)
     valid = first_bad is None
@@ -132,7 +137,7 @@ def parse_file(
                 "record_no": data_rows,
                 "n_fields": n,
                 "width": width,
-                "fields": fields,
+                "fields": fields if keep_fields else None,
                 "bound": [fields[i] if 0 <= i < n else None for i in bind],
             })
     readable = header is not None and _header_readable(content, first_bad)
@@ -159,7 +164,7 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in _COLUMNS})
 
 
-def parse_landed(files: DataFrame, bind_names: Sequence[str]) -> DataFrame:
+def parse_landed(files: DataFrame, bind_names: Sequence[str], keep_fields: bool = False) -> DataFrame:
     """Parse every file of ``files`` (needs ``path`` and ``content``) in Spark tasks."""
     names = list(bind_names)
     has_time = "modification_time" in files.columns
@@ -174,7 +179,7 @@ def parse_landed(files: DataFrame, bind_names: Sequence[str]) -> DataFrame:
                 rec = row._asdict()
                 for item in parse_file(
                     rec["path"], rec["content"], names,
-                    rec.get("modification_time"), rec.get("length"),
+                    rec.get("modification_time"), rec.get("length"), keep_fields,
                 ):
                     buf.append(item)
                     if len(buf) >= _CHUNK:
