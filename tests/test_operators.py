@@ -156,3 +156,27 @@ def test_key_spec_drives_a_second_schema(spark):
     spec = TableSpec(columns=("k", "v", "t"), key=("k",), version="t")
     df = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "k int, v string, t int")
     assert sorted(map(tuple, latest_per_key(df, spec).collect())) == [(1, "b", 2), (2, "c", 1)]
+
+
+def brute_upsert(target, source):
+    """Plain-Python merge: replace matched keys (all parts non-NULL), insert, keep."""
+    def key(r):
+        return (r[0], r[1], r[2])
+    src_keys = {key(r) for r in source if None not in key(r)}
+    kept = [r for r in target if None in key(r) or key(r) not in src_keys]
+    return sorted(source + kept, key=str)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["1", None]),
+                       st.sampled_from([1.0, 2.0, None])), max_size=12),
+    st.lists(st.tuples(st.sampled_from(["a", "c", None]), st.sampled_from(["1", None]),
+                       st.sampled_from([3.0, None])), max_size=8, unique_by=lambda r: (r[0], r[1])),
+)
+def test_upsert_matches_a_brute_force_merge(spark, target_rows, source_rows):
+    target = [(i, m, "P", q, "old") for i, m, q in target_rows]
+    source = [(i, m, "P", q, "new") for i, m, q in source_rows]
+    got = keyed_upsert(state_rows(spark, target), state_rows(spark, source), check_unique=False)
+    cols = ["id", "muestra", "resultado", "qual", "ingestion_id"]
+    assert sorted((tuple(r) for r in got.select(*cols).collect()), key=str) == brute_upsert(target, source)

@@ -196,3 +196,11 @@ def test_a_repeated_run_replaces_its_own_rows(spark, scratch):
     assert store.raw().count() == 4
     assert store.logs().count() == 1
     assert (first.final_rows, again.final_rows) == (3, 3)
+
+
+def test_final_has_each_raw_key_once(golden):
+    store = golden[0]
+    assert reports.duplicate_keys(store.final()).count() == 0
+    raw_keys = {tuple(r) for r in store.raw().select("id", "muestra", "resultado").distinct().collect()}
+    final_keys = {tuple(r) for r in store.final().select("id", "muestra", "resultado").collect()}
+    assert raw_keys == final_keys
