@@ -338,13 +338,13 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_PROFILE_PARTS)
 
 KEY_SPELLING_VARIANTS_SQL = """
 SELECT lower(trim(id)) AS id_norm, lower(trim(muestra)) AS muestra_norm,
-       lower(trim(resultado)) AS resultado_norm, count(*) AS spellings, sum(n) AS rows
+       lower(trim(resultado)) AS resultado_norm, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS rows
 FROM (SELECT id, muestra, resultado, count(*) AS n FROM raw_history GROUP BY id, muestra, resultado)
 GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
 
 ORIGIN_SPELLING_VARIANTS_SQL = """
-SELECT lower(trim(origen)) AS origen_norm, count(*) AS spellings, sum(n) AS rows
+SELECT lower(trim(origen)) AS origen_norm, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS rows
 FROM (SELECT origen, count(*) AS n FROM raw_history GROUP BY origen)
 GROUP BY 1 HAVING count(*) > 1
 """

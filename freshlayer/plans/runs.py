@@ -24,7 +24,7 @@ w AS (SELECT *, CAST(date_trunc('week', timezone('UTC', fecha_proceso)) AS DATE)
 SELECT week, count(*) AS runs,
        count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
        count(*) FILTER (WHERE status = 'ERROR') AS errors,
-       coalesce(sum(filas_raw) FILTER (WHERE status = 'SUCCESS'), 0) AS rows_loaded,
+       CAST(coalesce(sum(filas_raw) FILTER (WHERE status = 'SUCCESS'), 0) AS BIGINT) AS rows_loaded,
        arg_max(total_filas_tabla_unificado, (fecha_proceso, total_filas_tabla_unificado))
          FILTER (WHERE status = 'SUCCESS') AS last_final
 FROM w GROUP BY week
