@@ -245,12 +245,18 @@ def gate_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_records(parsed: DataFrame, passing_paths: DataFrame | None = None) -> DataFrame:
-    """String rows bound by name, missing-value tokens nulled; only the files in
-    ``passing_paths`` when given (a semi-join, so the path list is never collected)."""
-    records = parsed.where(F.col("kind") == "record")
-    if passing_paths is not None:
-        records = records.join(passing_paths, "path", "left_semi")
+def scan_records(parsed: DataFrame, file_condition: Column | None = None) -> DataFrame:
+    """String rows bound by name, missing-value tokens nulled.
+
+    With ``file_condition`` (a predicate over a file row's columns) only records of
+    files meeting it are kept.  The file's verdict reaches its records through a
+    window on the path, so the files are parsed once and nothing is joined.
+    """
+    records = parsed
+    if file_condition is not None:
+        ok = F.max(F.when(F.col("kind") == "file", file_condition)).over(Window.partitionBy("path"))
+        records = parsed.withColumn("__file_ok", ok).where(F.col("__file_ok"))
+    records = records.where(F.col("kind") == "record")
     return records.select(
         "path",
         "record_no",
@@ -258,13 +264,13 @@ def scan_records(parsed: DataFrame, passing_paths: DataFrame | None = None) -> D
     )
 
 
-def scannable_paths(parsed: DataFrame) -> DataFrame:
-    """Files that pass the UTF-8 and dialect gates and hold every expected column."""
-    files = file_rows(parsed).where(
+def scannable() -> Column:
+    """Predicate on a file row: valid UTF-8, a clean dialect and every expected column."""
+    lowered = _lowered_header()
+    return (
         F.col("valid_utf8")
         & F.col("header").isNotNull()
         & (F.col("short_records") + F.col("long_records") == 0)
-        & (F.size(repeated_names(F.col("lowered"))) == 0)
-        & (F.size(missing_columns(F.col("lowered"))) == 0)
+        & (F.size(repeated_names(lowered)) == 0)
+        & (F.size(missing_columns(lowered)) == 0)
     )
-    return files.select("path")
