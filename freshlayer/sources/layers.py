@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,9 +130,10 @@ class LayerStore:
         return f"{self.root}/{table}"
 
     # --------------------------------------------------------------- appends
-    def _append(self, table: str, df: DataFrame, run_id: str, day_col) -> None:
+    def _append(self, table: str, df: DataFrame, run_id, day_col) -> None:
+        run = run_id if isinstance(run_id, Column) else F.lit(run_id)
         (
-            df.withColumns({"day": day_col, "run": F.lit(run_id)})
+            df.withColumns({"day": day_col, "run": run})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "run")
@@ -145,9 +146,14 @@ class LayerStore:
         full = _with_fields(schema, _DAY, _RUN)
         return self.spark.read.schema(full).parquet(self.path(table))
 
-    def append_raw(self, batch: DataFrame, run_id: str) -> None:
-        """Append a batch of RAW rows as run ``run_id``, partitioned by load day."""
-        self._append("raw", batch.select(*RAW_COLUMNS), run_id, load_day("fecha_copia"))
+    def append_raw(self, batch: DataFrame, run_id) -> None:
+        """Append a batch of RAW rows as run ``run_id`` (a name, or a column naming
+        each row's run), partitioned by load day."""
+        if isinstance(run_id, Column):
+            rows = batch.select(*RAW_COLUMNS, run_id.alias("run"))
+            self._append("raw", rows, F.col("run"), load_day("fecha_copia"))
+        else:
+            self._append("raw", batch.select(*RAW_COLUMNS), run_id, load_day("fecha_copia"))
 
     def raw(self) -> DataFrame:
         """All of RAW: the base table plus every appended run."""

@@ -141,3 +141,16 @@ def test_backfill_binds_by_position_and_rejects_bad_files(spark, scratch):
     assert (r["qual"], r["info"], r["resultado"]) == ("NA", None, "POS")
     assert store.raw().count() == 1
     assert store.logs().count() == 0
+
+
+def test_reloading_a_backfill_file_replaces_its_rows(spark, scratch):
+    header = "c1,c2,c3,c4,c5,c6,c7,c8,c9,c10,c11,c12,c13,c14\n"
+    body = "chr1,1,rs1,A,G,1,PASS,x,GT,S1,0/1,lab,2024-01-01 05:00:00,POS\n"
+    store = LayerStore(spark, scratch)
+    files = landed(spark, {"history/a.csv": header + body, "history/b.csv": header + body + body})
+    backfill.load(store, files)
+    backfill.load(store, landed(spark, {"history/a.csv": header + body}))
+    assert store.raw().count() == 3
+    report = {r["path"]: r["rows_loaded"] for r in backfill.rows_per_file(backfill.load(store, files)).collect()}
+    assert report == {"history/a.csv": 1, "history/b.csv": 2}
+    assert store.raw().count() == 3
