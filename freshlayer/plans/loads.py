@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from freshlayer.operators import quality
 from freshlayer.operators.dedup import latest_per_key
-from freshlayer.operators.typing import number_failures
 from freshlayer.plans.history import FINAL_FROM_STATE_SQL, INT_COLUMNS_SQL, LATEST_PER_KEY_SQL
 from freshlayer.plans.history import latest_typed
 from freshlayer.plans.staging import BAD_POS_SQL, BAD_QUAL_SQL, LOAD_TIMES_SQL, NORMALIZED_SQL
@@ -245,7 +244,7 @@ def replay_counters(raw: DataFrame, state: DataFrame, staged: DataFrame) -> Data
         "accepted": (F.col("rows") > 0) & (F.col("bad_keys") == 0),
     })
     runs = runs.withColumn("poisons", F.col("accepted") & (F.col("bad_numbers") > 0))
-    base_bad = sum(number_failures(raw).values()) > 0
+    base_bad = raw.select(F.count_if(quality.has_number_failure()) > 0).scalar()
     accepted_keys = staged.join(
         runs.where("accepted").select("delivery", "i"), "delivery"
     ).select(*key, "i")
@@ -261,7 +260,7 @@ def replay_counters(raw: DataFrame, state: DataFrame, staged: DataFrame) -> Data
             "keys_so_far": F.coalesce(base_total.scalar(), F.lit(0))
             + F.sum(F.coalesce(F.col("new_keys"), F.lit(0))).over(upto),
             "raw_so_far": base_rows + F.sum(F.when(F.col("accepted"), F.col("rows")).otherwise(0)).over(upto),
-            "poisoned": F.lit(base_bad) | F.max(F.col("poisons")).over(upto),
+            "poisoned": base_bad | F.max(F.col("poisons")).over(upto),
         })
     )
     ok = F.col("accepted") & ~F.col("poisoned")

@@ -230,7 +230,10 @@ class Pipeline:
         """
         start = time.time()
         t = at(run_time)
-        path = file.select("path").first()["path"]
+        paths = [r["path"] for r in file.select("path").limit(2).collect()]
+        if len(paths) != 1:
+            raise ValueError(f"run_delivery takes exactly one file, got {len(paths)} or more")
+        path = paths[0]
         raw_rows = 0
         key = archive_key_of(run_time, run_id)
         parsed = parse_landed(file, BIND_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
