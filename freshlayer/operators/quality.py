@@ -175,26 +175,35 @@ def non_empty(parsed: DataFrame) -> DataFrame:
 
 def dialect_problems(parsed: DataFrame) -> DataFrame:
     """Malformed records of valid UTF-8 files: wrong field counts, repeated header
-    names and whitespace-only lines."""
-    valid = parsed.where(F.col("valid_utf8") | (F.col("kind") != "file"))
-    records = valid.where(
-        (F.col("kind") == "record") & (F.col("n_fields") != F.col("width"))
-    ).select(
-        "path",
-        F.when(F.col("n_fields") < F.col("width"), "short_record").otherwise("long_record").alias("kind"),
-        "record_no",
-        F.col("n_fields").alias("fields"),
+    names and whitespace-only lines.
+
+    Every parsed row turns into its own list of problems, which is exploded, so
+    the files are parsed once.
+    """
+    def problem(kind, record_no, fields):
+        return F.struct(
+            F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"),
+            record_no.cast("bigint").alias("record_no"),
+            fields.cast("int").alias("fields"),
+        )
+
+    kind = F.col("kind")
+    width_problem = problem(
+        F.when(F.col("n_fields") < F.col("width"), "short_record").otherwise("long_record"),
+        F.col("record_no"), F.col("n_fields"),
+    )
+    repeats = F.transform(
+        repeated_names(_lowered_header()),
+        lambda _: problem("repeated_header", F.lit(0), F.lit(None)),
     )
-    repeats = file_rows(parsed).where(F.col("valid_utf8") & F.col("header").isNotNull()).select(
-        "path", F.explode(repeated_names(F.col("lowered"))).alias("name")
-    ).select(
-        "path", F.lit("repeated_header").alias("kind"), F.lit(0).cast("bigint").alias("record_no"),
-        F.lit(None).cast("int").alias("fields"),
+    problems = (
+        F.when((kind == "record") & (F.col("n_fields") != F.col("width")), F.array(width_problem))
+        .when(kind == "blank", F.array(problem("blank_line", F.col("record_no"), F.lit(None))))
+        .when((kind == "file") & F.col("valid_utf8") & F.col("header").isNotNull(), repeats)
     )
-    blanks = valid.where(F.col("kind") == "blank").select(
-        "path", F.lit("blank_line").alias("kind"), "record_no", F.lit(None).cast("int").alias("fields")
+    return parsed.select("path", F.explode(problems).alias("p")).select(
+        "path", "p.kind", "p.record_no", "p.fields"
     )
-    return records.unionByName(repeats).unionByName(blanks)
 
 
 def _bad_key_record() -> Column:
