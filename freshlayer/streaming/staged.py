@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,22 @@ from freshlayer.spec import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGED_SCHEMA, VARIANT
 LOAD_HOUR = quality.LOAD_HOUR
 
 
+def kept_batches(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch handler so the batch is read from the source once, however
+    many actions the handler runs on it."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything the stream has now, batch by batch, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(kept_batches(handler))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
