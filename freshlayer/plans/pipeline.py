@@ -177,8 +177,7 @@ class Pipeline:
         assert_numbers(delta)
         typed = with_typed_columns(delta)
         candidates = typed if rows is None else rows.unionByName(typed)
-        self.store.replace_dedup(latest_per_key(candidates), covered | new_runs, run_id)
-        return self.store.dedup_index()[0]
+        return self.store.replace_dedup(latest_per_key(candidates), covered | new_runs, run_id)
 
     def build_intermediate(self, run_id: str, source_file: str) -> None:
         """Merge the newest typed row per key of all RAW into INT, restamping lineage.

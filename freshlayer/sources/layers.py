@@ -291,8 +291,9 @@ class LayerStore:
         runs = {r["run"] for r in self.spark.read.schema("run string").parquet(f"{target}/runs").collect()}
         return self.spark.read.schema(TYPED_RAW_SCHEMA).parquet(f"{target}/rows"), runs
 
-    def replace_dedup(self, rows: DataFrame, runs: set[str], run_id: str) -> None:
-        """Write a new dedup version; it counts once its ``rows/_SUCCESS`` exists."""
+    def replace_dedup(self, rows: DataFrame, runs: set[str], run_id: str) -> DataFrame:
+        """Write a new dedup version (it counts once ``rows/_SUCCESS`` exists) and
+        return its rows as written."""
         names = self.fs.children(self.path("dedup"))
         seqs = [int(n.split("-")[1]) for n in names if n.startswith("version-")]
         seq = (max(seqs) + 1) if seqs else 1
@@ -301,6 +302,7 @@ class LayerStore:
             f"{target}/runs"
         )
         rows.select(*RAW_COLUMNS).write.parquet(f"{target}/rows")
+        return self.spark.read.schema(TYPED_RAW_SCHEMA).parquet(f"{target}/rows")
 
 
 def scan_layer(
