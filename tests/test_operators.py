@@ -180,3 +180,29 @@ def test_upsert_matches_a_brute_force_merge(spark, target_rows, source_rows):
     got = keyed_upsert(state_rows(spark, target), state_rows(spark, source), check_unique=False)
     cols = ["id", "muestra", "resultado", "qual", "ingestion_id"]
     assert sorted((tuple(r) for r in got.select(*cols).collect()), key=str) == brute_upsert(target, source)
+
+
+def test_dedup_with_a_hot_key_matches_brute_force(spark):
+    """A third of the (made-up) rows share one key; the winner is still the exact max."""
+    rnd = random.Random(11)
+    rows = []
+    for i in range(6000):
+        hot = i % 3 == 0
+        key = ("hot", "S", "POS") if hot else (f"k{rnd.randrange(500)}", "S", rnd.choice(["POS", None]))
+        rows.append((*key, str(rnd.randrange(50)), rnd.choice(["1", "2.5", None]), rnd.randrange(1, 28), "v"))
+    df = strict_type_cast(raw_rows(spark, rows)).repartition(7)
+    got = {(r["id"], r["muestra"], r["resultado"]): (r["fecha_copia"], r["pos"], r["qual"])
+           for r in latest_per_key(df).collect()}
+
+    def rank(r):
+        day, pos, qual = r[5], int(r[3]), None if r[4] is None else float(r[4])
+        return (day, pos, qual is not None, qual or 0.0)
+
+    best = {}
+    for r in rows:
+        k = r[:3]
+        if k not in best or rank(r) > rank(best[k]):
+            best[k] = r
+    want = {k: (dt.datetime(2024, 1, r[5], 5), int(r[3]), None if r[4] is None else float(r[4]))
+            for k, r in best.items()}
+    assert got == want
