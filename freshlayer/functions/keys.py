@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def any_null(key) -> Column:
+    """True where any key part is NULL (such keys never match in a merge)."""
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
 
 

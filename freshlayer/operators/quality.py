@@ -79,6 +79,7 @@ def number_failures(normalized: DataFrame, id_cols=("delivery", "line_no")) -> D
 
 
 def has_number_failure() -> Column:
+    """True where a row's ``pos`` or ``qual`` text fails the number check."""
     return reduce(lambda a, b: a | b, [bad_value(c, t) for c, t in TYPED_COLUMNS.items()])
 
 
@@ -127,10 +128,12 @@ def _lowered_header() -> Column:
 
 
 def missing_columns(header: Column) -> Column:
+    """Expected column names absent from a lower-cased header, sorted."""
     return F.array_sort(F.array_except(F.array(*[F.lit(c) for c in EXPECTED]), header))
 
 
 def extra_columns(header: Column) -> Column:
+    """Header names that are neither expected nor tolerated, sorted."""
     return F.array_sort(F.array_except(header, F.array(*[F.lit(c) for c in ALLOWED])))
 
 
@@ -142,10 +145,12 @@ def repeated_names(header: Column) -> Column:
 
 
 def file_rows(parsed: DataFrame) -> DataFrame:
+    """The one summary row per parsed file, with its header lower-cased as ``lowered``."""
     return parsed.where(F.col("kind") == "file").withColumn("lowered", _lowered_header())
 
 
 def utf8_report(parsed: DataFrame) -> DataFrame:
+    """Per file: valid UTF-8 (after an optional BOM) and the first invalid byte offset."""
     return file_rows(parsed).select("path", F.col("valid_utf8").alias("valid"), "first_bad")
 
 
@@ -159,6 +164,7 @@ def header_names(parsed: DataFrame) -> DataFrame:
 
 
 def required_columns(parsed: DataFrame) -> DataFrame:
+    """Per file with a readable header: missing and unexpected column names."""
     files = file_rows(parsed).where(F.col("header").isNotNull())
     return files.select(
         "path",
@@ -168,6 +174,7 @@ def required_columns(parsed: DataFrame) -> DataFrame:
 
 
 def non_empty(parsed: DataFrame) -> DataFrame:
+    """Per file: data records after the header (0 for a zero-byte file)."""
     return file_rows(parsed).select(
         "path", F.col("data_rows"), (F.col("data_rows") > 0).alias("passed")
     )
@@ -207,6 +214,7 @@ def dialect_problems(parsed: DataFrame) -> DataFrame:
 
 
 def _bad_key_record() -> Column:
+    """True where a parsed record's key part is missing, empty or a missing-value token."""
     parts = [F.get(F.col("bound"), SOURCE_COLUMNS.index(k)) for k in KEY]
     return reduce(lambda a, b: a | b, [null_if_token(p).isNull() for p in parts])
 
