@@ -1,9 +1,10 @@
 """The load pipeline: archive, gate, append to RAW, merge INT, publish FINAL, log the run.
 
-:class:`Pipeline` drives one :class:`~freshlayer.sources.layers.LayerStore`.  Every
-step is a Spark job over whole layers: the merge reads all of RAW on every run, as
-the current state is defined over the whole history (a backfilled row reaches INT
-on the next run; a bad number anywhere in RAW blocks every run until it is fixed).
+:class:`Pipeline` drives one :class:`~freshlayer.sources.layers.LayerStore`.  The
+merge is defined over the whole history -- a backfilled row reaches INT on the
+next run, and a bad number anywhere in RAW blocks every run until it is fixed --
+but it does not rescan the history: the store keeps the newest typed row per key
+together with the RAW runs it covers, and each run folds in only what is new.
 
 Run id and run time are arguments, so a run is reproducible, and a repeated run
 replaces its own RAW, LOGS and archive partitions instead of adding to them.
