@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freshlayer.operators import quality
 from freshlayer.operators.dedup import latest_per_key
-from freshlayer.operators.typing import BadNumberError, assert_numbers, with_typed_columns
+from freshlayer.operators.typing import assert_numbers, with_typed_columns
 from freshlayer.operators.upsert import keyed_upsert
 from freshlayer.session import ensure_utc
 from freshlayer.sources import archive as archiving
@@ -183,7 +183,7 @@ class Pipeline:
     def build_intermediate(self, run_id: str, source_file: str) -> None:
         """Merge the newest typed row per key of all RAW into INT, restamping lineage.
 
-        Fails with :class:`BadNumberError` before writing anything if any RAW row
+        Fails with :class:`~freshlayer.operators.typing.BadNumberError` before writing anything if any RAW row
         not yet merged holds a bad number.  A repeated run starts from the INT it
         did not write.  The new INT is ``store.current()``.
         """
@@ -225,7 +225,9 @@ class Pipeline:
         """Run one landed delivery file (``file`` holds its one row) end to end.
 
         The bytes are archived before any content gate, so a rejected file is
-        still kept; a rejected file appends nothing.  The file is parsed once and
+        still kept; a rejected file appends nothing.  Any failure -- a gate, a bad
+        number or the job itself -- ends the run with an ``ERROR`` result and log
+        row carrying the counters reached so far; earlier steps are not undone.  The file is parsed once and
         the parse is kept for the gate and the append.
         """
         start = time.time()
@@ -246,7 +248,7 @@ class Pipeline:
             self.store.append_raw(quality.as_raw_rows(quality.scan_records(parsed), t), run_id)
             self.build_intermediate(run_id, path)
             final_rows, removed = self.build_final(run_id)
-        except (GateError, BadNumberError) as err:
+        except Exception as err:
             self.log_run(run_id, run_time, raw_rows, 0, 0, path, key, STATUS_ERROR, str(err))
             return RunResult("ERROR", run_id, raw_rows, 0, 0, str(err), round(time.time() - start, 2))
         finally:
@@ -262,7 +264,7 @@ class Pipeline:
             raw_rows = self.load_raw(batch, run_id, run_time)
             self.build_intermediate(run_id, source_file)
             final_rows, removed = self.build_final(run_id)
-        except (GateError, BadNumberError) as err:
+        except Exception as err:
             self.log_run(run_id, run_time, raw_rows, 0, 0, source_file, None, STATUS_ERROR, str(err))
             return RunResult("ERROR", run_id, raw_rows, 0, 0, str(err), round(time.time() - start, 2))
         self.log_run(run_id, run_time, raw_rows, final_rows, removed, source_file, None,
