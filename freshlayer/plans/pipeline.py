@@ -183,9 +183,10 @@ class Pipeline:
     def build_intermediate(self, run_id: str, source_file: str) -> None:
         """Merge the newest typed row per key of all RAW into INT, restamping lineage.
 
-        Fails with :class:`~freshlayer.operators.typing.BadNumberError` before writing anything if any RAW row
-        not yet merged holds a bad number.  A repeated run starts from the INT it
-        did not write.  The new INT is ``store.current()``.
+        Fails with :class:`~freshlayer.operators.typing.BadNumberError` before
+        writing anything if any RAW row not yet merged holds a bad number.  A
+        repeated run starts from the INT it did not write.  The new INT is
+        ``store.current()``.
         """
         source = self.fold_history(run_id).withColumns(
             {"ingestion_id": F.lit(run_id), "source_file": F.lit(source_file)}
