@@ -75,13 +75,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
-def landed_from_folder(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+def landed_from_folder(
+    spark: SparkSession, root: str, stream: bool = False, files_per_trigger: int = 1000
+) -> DataFrame:
     """Delivered files under ``root`` (recursively) in the landed-files layout.
 
     ``binaryFile`` gives ``path, modificationTime, length, content``; paths are made
     relative to ``root`` (``landing/...``, ``history/...``) so the delivery rules
     that look at the path prefix apply.  ``stream=True`` returns a file stream that
-    picks up each new file once.  Spark's ``binaryFile`` listing may leave out
+    picks up each new file once, at most ``files_per_trigger`` per micro-batch (so a
+    batch's file list stays bounded).  Spark's ``binaryFile`` listing may leave out
     zero-byte files, so an empty delivery is best caught by the non-empty gate on
     a table of landed files.
     """
@@ -91,6 +94,7 @@ def landed_from_folder(spark: SparkSession, root: str, stream: bool = False) ->
     files = reader.format("binaryFile").option("recursiveFileLookup", "true")
     if stream:
         files = files.schema("path string, modificationTime timestamp, length bigint, content binary")
+        files = files.option("maxFilesPerTrigger", files_per_trigger)
     return files.load(root).select(
         relative.alias("path"),
         F.col("modificationTime").alias("modification_time"),
