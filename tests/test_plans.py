@@ -45,3 +45,10 @@ def test_day_filter_prunes_layer_partitions(spark, data_dir):
     assert "PartitionFilters: [isnotnull(day" in plan(picked)
     expected = layer.where(F.to_date("fecha_copia") == F.lit(dt.date(2024, 12, 30))).count()
     assert picked.count() == expected
+
+
+def test_merge_reads_the_history_once(spark, data_dir):
+    text = plan(history.keyed_upsert(spark, f"{data_dir}/sf0.001"))
+    assert text.count("raw_history.parquet") == 1
+    assert text.count("current_state.parquet") == 1
+    assert "Join" not in text
