@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from freshlayer.plans import history, loads, runs
+from freshlayer.sources.layers import LayerStore
+from freshlayer.spec import RAW_COLUMNS, RAW_SCHEMA
 
 
 def plan(df) -> str:
@@ -52,3 +54,14 @@ def test_merge_reads_the_history_once(spark, data_dir):
     assert text.count("raw_history.parquet") == 1
     assert text.count("current_state.parquet") == 1
     assert "Join" not in text
+
+
+def test_fold_reads_only_new_runs(spark, scratch):
+    store = LayerStore(spark, scratch)
+    row = tuple(dt.datetime(2024, 1, 1) if c == "fecha_copia" else "x" for c in RAW_COLUMNS)
+    for run in ("r1", "r2"):
+        store.append_raw(spark.createDataFrame([row], RAW_SCHEMA), run)
+    assert store.raw_runs() == {"r1", "r2"}
+    delta = store.raw_of_runs({"r2"})
+    assert "PartitionFilters: [isnotnull(run" in plan(delta) and "r2" in plan(delta)
+    assert delta.count() == 1
