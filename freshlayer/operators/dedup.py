@@ -22,6 +22,7 @@ from freshlayer.functions.numbers import typed_value
 from freshlayer.spec import VARIANT_CALLS, TableSpec
 
 _RANK = "__rank"
+_ID = "__row_id"
 
 
 def newest_first(df: DataFrame, spec: TableSpec = VARIANT_CALLS, text: bool = False) -> list[Column]:
@@ -55,5 +56,32 @@ def latest_per_key(df: DataFrame, spec: TableSpec = VARIANT_CALLS, text: bool =
 
 def superseded(df: DataFrame, spec: TableSpec = VARIANT_CALLS, text: bool = True) -> DataFrame:
     """Every row except one winner per key, as a multiset (``n - 1`` copies of a
-    winner that occurs ``n`` times remain)."""
-    return ranked(df, spec, text).where(F.col(_RANK) > 1).drop(_RANK)
+    winner that occurs ``n`` times remain).
+
+    Each row gets an id; the winner's id per key comes from an aggregate (the max of
+    the sort order, combined map-side, so a hot key is reduced before the shuffle),
+    and the winners are removed by an anti-join on the id, which spreads evenly.
+    No key's rows are gathered into one task.
+    """
+    order = [o for o in _order_values(df, spec, text)]
+    with_id = df.withColumn(_ID, F.monotonically_increasing_id())
+    best = F.max(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], F.col(_ID).alias("id")))
+    winners = with_id.groupBy(*spec.key).agg(best.alias("b")).select(F.col("b.id").alias(_ID))
+    return with_id.join(winners, _ID, "left_anti").drop(_ID)
+
+
+def _order_values(df: DataFrame, spec: TableSpec, text: bool) -> list[Column]:
+    """The sort values of :func:`newest_first`, without their direction.
+
+    ``max`` over a struct of them picks the same winner: structs compare field by
+    field with NULL lowest, which is "descending, NULLs last" for a maximum.
+    """
+    cols = [spec.version] + list(spec.tie_break_columns)
+    order = [
+        typed_value(c, spec.typed[c]) if text and c in spec.typed else F.col(c)
+        for c in cols
+    ]
+    order += [F.col(c) for c in spec.lineage if c in df.columns]
+    if text:
+        order += [F.col(c) for c in spec.typed]
+    return order

@@ -142,24 +142,24 @@ def key_version_history(raw: DataFrame, spec: TableSpec = VARIANT_CALLS) -> Data
     """Validity intervals: one row per key and distinct load, valid until the next load.
 
     Rows with a NULL key part or a NULL load time are left out.  The version of a
-    load is its newest row under the deduplication tie order.
+    load is its newest row under the deduplication tie order, found by an aggregate
+    per (key, load) -- the max of a struct of the tie-break values, combined
+    map-side -- so a key with a huge load is reduced before the shuffle; only the
+    one-row-per-load result is windowed per key.
     """
     complete = raw.where(~any_null(spec.key) & F.col(spec.version).isNotNull())
     typed = complete.withColumns({c: typed_value(c, t) for c, t in spec.typed.items()})
-    order = [F.col(c).desc_nulls_last() for c in spec.tie_break_columns]
-    per_load = Window.partitionBy(*spec.key, spec.version)
-    versions = (
-        typed.withColumn("__r", F.row_number().over(per_load.orderBy(*order)))
-        .withColumn("rows_in_load", F.count(F.lit(1)).over(per_load))
-        .where(F.col("__r") == 1)
+    version = F.max(F.struct(*[F.col(c) for c in spec.tie_break_columns]))
+    per_load = typed.groupBy(*spec.key, spec.version).agg(
+        F.count(F.lit(1)).alias("rows_in_load"), version.alias("v")
     )
     nxt = Window.partitionBy(*spec.key).orderBy(spec.version)
-    return versions.select(
+    return per_load.select(
         *spec.key,
         F.col(spec.version).alias("valid_from"),
         F.lead(spec.version).over(nxt).alias("valid_to"),
         F.lead(spec.version).over(nxt).isNull().alias("is_current"),
-        "rows_in_load", "pos", "qual", "valor", "origen",
+        "rows_in_load", "v.pos", "v.qual", "v.valor", "v.origen",
     )
 
 
