@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None, capacity: int, end_id:
         for batch in batches:
             row = 0
             for group in split_texts(batch.column(1)):
-                known.learn({w for words in group for w in words})
+                known.learn(set().union(*group))
                 rows, piece, length, crc, ids = [], [], [], [], []
                 for words in group:
                     data = b"".join(map(known.ids.__getitem__, words)) + end

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 
 PUNCTUATION = string.punctuation
-SPACES = str.maketrans({c: " " for c in "\t\n\v\f\r"})
 
 
 def read_tokenizer(path: str | None) -> str:
@@ -43,7 +42,7 @@ class WordTokens:
     a begin and an end in the word for each of them (32-bit).  Both hold up to
     ``capacity`` words, then start anew."""
 
-    def __init__(self, description: str, spans: bool = False, capacity: int = 400_000):
+    def __init__(self, description: str, spans: bool = False, capacity: int = 1_200_000):
         self.tokenizer, self.capacity, self.with_spans = load(description), capacity, spans
         self.ids: dict[str, bytes] = {"": b""}
         self.spans: dict[str, bytes] = {"": b""}
@@ -109,8 +108,11 @@ def split_texts(texts: pa.Array, most: int = 4_000_000):
     empty word between two white-space characters (null: one empty word)."""
     group, size = [], 0
     for text in texts.to_pylist():
-        group.append((text or "").translate(SPACES).split(" ") if text else [""])
-        size += len(text or "")
+        text = text or ""
+        for other in "\n\t\r\v\f":
+            text = text.replace(other, " ")
+        group.append(text.split(" "))
+        size += len(text)
         if size >= most:
             yield group
             group, size = [], 0
