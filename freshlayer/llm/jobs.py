@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshlayer.llm.impact_search import build_index, search
 from freshlayer.llm.line_index import remove_repeated_lines
 from freshlayer.llm.minhash_dedup import near_duplicates
 from freshlayer.llm.neighbour_quality import fit_on, score_quality
+from freshlayer.llm.pair_index_bpe import encode_and_decode
 from freshlayer.llm.passage_dedup import remove_repeated_passages
 from freshlayer.llm.sequence_packing import pack
-from freshlayer.llm.storage import read_table
+from freshlayer.llm.storage import read_table, stored
+from freshlayer.llm.token_attribution import line_lengths, section_tokens
+from freshlayer.llm.vector_dedup import near_duplicate_vectors
+from freshlayer.llm.warc_archive import read_archives, resolved, write_archives
+from freshlayer.session import fresh_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +64,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return pack(_documents(spark, folder), capacity=4096, end_id=1)
+
+
+def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each line of each document has when the document is encoded as a whole."""
+    docs = _documents(spark, folder).withColumn("lines", line_lengths("text"))
+    return section_tokens(docs, "lines", rule="begin")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of WARC archives written of all pages, each payload stored once."""
+    path = fresh_dir(spark, "warc")
+    write_archives(read_table(spark, folder, "pages"), path)
+    return resolved(read_archives(spark, path))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label linked by a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token ids and what they decode to, as digests."""
+    return encode_and_decode(_documents(spark, folder)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products with every hundredth embedding, among all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return search(stored(build_index(vectors), "impact-index"), vectors.where("vec_id % 100 = 0"), k=10)
