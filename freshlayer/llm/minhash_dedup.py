@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshlayer.llm.components import components
-from freshlayer.llm.storage import stored, without
+from freshlayer.llm.storage import sliced, stored
 from freshlayer.llm.words import FOLDED, mix, runs, word_hashes
 
 BINS, BAND = 256, 6
@@ -93,19 +93,17 @@ def sketches(docs: DataFrame, words: int, threshold_pct: int) -> DataFrame:
         least += 1
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                sets = list(shingle_sets(batch.column(1), words))
-                digests = np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64) for s in sets])
-                wide = [i for i, s in enumerate(sets) if len(s) >= least]
-                bands: list = [None] * len(sets)
-                for i, b in zip(wide, band_hashes(signatures([sets[i] for i in wide])).view(np.int64)):
-                    bands[i] = b
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "high": digests[:, 0].copy(), "low": digests[:, 1].copy(), "bands": pa.array(bands, pa.list_(pa.int64())),
-                })
+        for batch in sliced(batches):
+            sets = list(shingle_sets(batch.column(1), words))
+            digests = np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64) for s in sets])
+            wide = [i for i, s in enumerate(sets) if len(s) >= least]
+            bands: list = [None] * len(sets)
+            for i, b in zip(wide, band_hashes(signatures([sets[i] for i in wide])).view(np.int64)):
+                bands[i] = b
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "high": digests[:, 0].copy(), "low": digests[:, 1].copy(), "bands": pa.array(bands, pa.list_(pa.int64())),
+            })
 
     return docs.select("doc_id", "text").mapInArrow(sketch, SKETCH)
 
@@ -114,11 +112,9 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``doc_id, shingles`` of the documents in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                found = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "shingles": pa.array(found, pa.list_(pa.int64()))})
+        for batch in sliced(batches):
+            found = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from freshlayer.llm.storage import without
+from freshlayer.llm.storage import sliced, without
 from freshlayer.llm.words import FOLDED, byte_values, hash_spans, text_bytes, word_spans
 
 WORDS, SHAPES = 2048, 2046
@@ -109,11 +109,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000) -> Nei
     documents without a text, are left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                rows = [r.tobytes() for r in features(part.column(0)).astype(np.float16)]
-                yield pa.RecordBatch.from_pydict({"counts": pa.array(rows, pa.binary()), "label": part.column(1)})
+        for batch in sliced(batches, 200):
+            rows = [r.tobytes() for r in features(batch.column(0)).astype(np.float16)]
+            yield pa.RecordBatch.from_pydict({"counts": pa.array(rows, pa.binary()), "label": batch.column(1)})
 
     sample = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
@@ -138,11 +136,9 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     names = docs.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                found = sent.value.scores(features(batch.column("text")))
-                columns = {c: batch.column(c) for c in names}
-                yield pa.RecordBatch.from_pydict(columns | {"score": pa.array(found, pa.float64())})
+        for batch in sliced(batches, 500):
+            found = sent.value.scores(features(batch.column("text")))
+            columns = {c: batch.column(c) for c in names}
+            yield pa.RecordBatch.from_pydict(columns | {"score": pa.array(found, pa.float64())})
 
     return docs.mapInArrow(score, StructType(docs.schema.fields + [StructField("score", DoubleType())]))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshlayer.llm.storage import fresh_name, stored, with_counts, without
+from freshlayer.llm.storage import fresh_name, sliced, stored, with_counts, without
 from freshlayer.llm.words import chain, mix, runs, word_hashes
 
 ANCHOR_WORDS = 12
@@ -90,7 +90,7 @@ def repeated_cells(texts: DataFrame, n: int, cells: int) -> list[np.ndarray]:
     """For each row of the summed sketch, a bit for each cell that counts two or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             anchors = Anchored(batch.column(0), n).anchor
             for row in range(ROWS):
                 cell, times = np.unique(_cells(anchors, row, cells), return_counts=True)
@@ -131,7 +131,7 @@ def _candidates(texts: DataFrame, n: int, cells: int, bits) -> DataFrame:
     """Groups of windows whose anchor may occur again."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = Anchored(batch.column(2), n)
             again = np.ones(len(found.anchor), bool)
             for row, repeated in enumerate(bits.value):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -41,3 +44,10 @@ def fresh_name(df: DataFrame, name: str) -> str:
 def with_counts(schema: StructType, *names: str) -> StructType:
     """``schema`` with a whole-number column more for each of ``names``."""
     return StructType(schema.fields + [StructField(n, LongType()) for n in names])
+
+
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches of a task in parts of at most ``rows``: arrays made for a part stay small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
