@@ -76,6 +76,8 @@ class NeighbourModel:
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """The neighbours' labels, each weighted by a power of its similarity; texts
         without features get the share of label 1."""
+        if not len(self.labels):
+            return np.full(len(counts), 0.5)
         out = np.full(len(counts), self.labels.mean())
         for at in range(0, len(counts), 500):
             block = counts[at : at + 500]
@@ -106,7 +108,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000) -> Nei
 
     At most ``most_labelled`` labels are used, chosen by a hash of their ids, so only
     that many texts leave the table; labels that are null or neither 0 nor 1, and
-    documents without a text, are left out."""
+    documents without a text, are left out.  If nothing is left, every score is 0.5."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 200):
@@ -118,7 +120,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000) -> Nei
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
     rows = texts.mapInArrow(count, "counts binary, label int").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return NeighbourModel(np.ones(FEATURES), np.zeros((FEATURES, 1)), np.zeros((0, 1)), np.zeros(0), 1, 1)
     rows.sort(key=lambda r: (r["counts"], r["label"]))  # the same model however the rows arrive
     counts = np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]).astype(np.float32)
     return fit(counts, np.array([r["label"] for r in rows]))
