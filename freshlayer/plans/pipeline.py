@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freshlayer.operators import quality
 from freshlayer.operators.dedup import latest_per_key
-from freshlayer.operators.typing import assert_numbers, with_typed_columns
+from freshlayer.operators.typing import BadNumberError, assert_numbers, with_typed_columns
 from freshlayer.operators.upsert import keyed_upsert
 from freshlayer.session import ensure_utc
 from freshlayer.sources import archive as archiving
@@ -169,11 +169,15 @@ class Pipeline:
         Each run therefore reads the keys plus the new rows, not the whole history.
         The number check covers exactly those new rows: the covered ones passed it
         when they were folded, and a failed check folds nothing, so a bad number
-        keeps failing every later run.
+        keeps failing every later run.  If a covered run has been loaded again since,
+        the history is folded anew.
         """
         previous = self.store.dedup_index(before_run=run_id)
         rows, covered = previous if previous is not None else (None, set())
-        new_runs = self.store.raw_runs() - covered
+        runs = self.store.raw_runs()
+        if not covered <= runs:  # a covered run was loaded anew: its old rows must go
+            rows, covered = None, set()
+        new_runs = runs - covered
         delta = self.store.raw_of_runs(new_runs)
         assert_numbers(delta)
         typed = with_typed_columns(delta)
@@ -226,10 +230,11 @@ class Pipeline:
         """Run one landed delivery file (``file`` holds its one row) end to end.
 
         The bytes are archived before any content gate, so a rejected file is
-        still kept; a rejected file appends nothing.  Any failure -- a gate, a bad
-        number or the job itself -- ends the run with an ``ERROR`` result and log
-        row carrying the counters reached so far; earlier steps are not undone.  The file is parsed once and
-        the parse is kept for the gate and the append.
+        still kept; a rejected file appends nothing.  A gate or a bad number ends the
+        run with an ``ERROR`` result and log row carrying the counters reached so far;
+        earlier steps are not undone.  Any other failure is raised and not logged, so
+        the delivery can be run again.  The file is parsed once and the parse is kept
+        for the gate and the append.
         """
         start = time.time()
         t = at(run_time)
@@ -249,7 +254,7 @@ class Pipeline:
             self.store.append_raw(quality.as_raw_rows(quality.scan_records(parsed), t), run_id)
             self.build_intermediate(run_id, path)
             final_rows, removed = self.build_final(run_id)
-        except Exception as err:
+        except (GateError, BadNumberError) as err:
             self.log_run(run_id, run_time, raw_rows, 0, 0, path, key, STATUS_ERROR, str(err))
             return RunResult("ERROR", run_id, raw_rows, 0, 0, str(err), round(time.time() - start, 2))
         finally:
@@ -265,7 +270,7 @@ class Pipeline:
             raw_rows = self.load_raw(batch, run_id, run_time)
             self.build_intermediate(run_id, source_file)
             final_rows, removed = self.build_final(run_id)
-        except Exception as err:
+        except (GateError, BadNumberError) as err:
             self.log_run(run_id, run_time, raw_rows, 0, 0, source_file, None, STATUS_ERROR, str(err))
             return RunResult("ERROR", run_id, raw_rows, 0, 0, str(err), round(time.time() - start, 2))
         self.log_run(run_id, run_time, raw_rows, final_rows, removed, source_file, None,

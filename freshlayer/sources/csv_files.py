@@ -26,6 +26,7 @@ Records of files that are not valid UTF-8 are not emitted, only their file row.
 from __future__ import annotations
 
 import csv
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -81,12 +82,25 @@ def _decode(content: bytes) -> tuple[str, int | None, int]:
         return body.decode("utf-8", errors="surrogateescape"), err.start + skip, skip
 
 
-def _header_readable(content: bytes, first_bad: int | None) -> bool:
-    """True when the bytes of the first line are valid UTF-8."""
-    if first_bad is None:
-        return True
-    end = content.find(b"\n")
-    return end != -1 and first_bad > end
+# Stands for a carriage return that ends no line while the csv module reads a file:
+# no decoded text holds this code point.
+_LONE_CR = "\ud80d"
+_INVALID = re.compile("[\udc80-\udcff]")
+
+
+def _records(lines: list[str], lone_cr: bool) -> Iterator[tuple[list[str] | None, int]]:
+    """Each record's fields and the lines read so far; fields are ``None`` where the rest can't be read."""
+    csv.field_size_limit(2**31 - 1)
+    reader = csv.reader(lines, delimiter=",", quotechar='"', doublequote=True, strict=False)
+    while True:
+        try:
+            fields = next(reader)
+        except StopIteration:
+            return
+        except csv.Error:
+            yield None, len(lines)
+            return
+        yield ([f.replace(_LONE_CR, "\r") for f in fields] if lone_cr else fields), reader.line_num
 
 
 def parse_file(
@@ -105,16 +119,19 @@ def parse_file(
     content = bytes(content) if content is not None else b""
     text, first_bad, _ = _decode(content)
     valid = first_bad is None
-    lines = _physical_lines(text)
-    reader = csv.reader(lines, delimiter=",", quotechar='"', doublequote=True, strict=False)
+    marked = re.sub("\r(?!\n)", _LONE_CR, text) if "\r" in text else text
+    lines = _physical_lines(marked)
     header: list[str] | None = None
     bind: list[int] = []
     width = 0
     data_rows = short = long_ = blanks = 0
     seen = 0
     out: list[dict] = []
-    for fields in reader:
-        start, seen = seen, reader.line_num
+    for fields, read in _records(lines, marked != text):
+        start, seen = seen, read
+        if fields is None:  # counts as a record with too few fields, which fails the dialect check
+            data_rows, short = data_rows + 1, short + 1
+            break
         if seen - start == 1 and not lines[start].strip():
             blanks += 1
             if valid:
@@ -140,7 +157,7 @@ def parse_file(
                 "fields": fields if keep_fields else None,
                 "bound": [fields[i] if 0 <= i < n else None for i in bind],
             })
-    readable = header is not None and _header_readable(content, first_bad)
+    readable = header is not None and not any(map(_INVALID.search, header))
     yield {
         "path": path,
         "kind": "file",

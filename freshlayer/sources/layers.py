@@ -27,6 +27,7 @@ A store can sit on top of existing tables (``raw_base``, ``int_base``,
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,32 @@ def run_tag(run_id: str) -> str:
     return hashlib.sha1(run_id.encode("utf-8")).hexdigest()[:16]
 
 
+# Longer run ids are cut and hashed in folder names, which file systems limit; tables keep them whole.
+LONGEST_RUN_NAME = 80
+# A repeated run's rows go to a folder of their own, named after the run and the repetition.
+_REPEATED = re.compile(r"(.*)~load-(\d+)", re.DOTALL)
+
+
+def run_name(run_id: str | Column) -> str | Column:
+    """The name under which a run's folders are kept: its id, unless that is too long."""
+    if isinstance(run_id, Column):
+        short = F.concat(F.substring(run_id, 1, 30), F.lit("-"), F.substring(F.sha2(run_id, 256), 1, 40))
+        return F.when(F.octet_length(run_id) <= LONGEST_RUN_NAME, run_id).otherwise(short)
+    if len(run_id.encode()) <= LONGEST_RUN_NAME:
+        return run_id
+    return f"{run_id[:30]}-{hashlib.sha256(run_id.encode()).hexdigest()[:40]}"
+
+
+def newest_loads(names: set[str]) -> tuple[set[str], int]:
+    """Of each run's loads the newest, and the highest load number so far (the first is 1)."""
+    loads: dict[str, tuple[int, str]] = {}
+    for name in names:
+        found = _REPEATED.fullmatch(name)
+        run, number = (found[1], int(found[2])) if found else (name, 1)
+        loads[run] = max(loads.get(run, (0, "")), (number, name))
+    return {name for _, name in loads.values()}, max((n for n, _ in loads.values()), default=0)
+
+
 class FileSystem:
     """The few Hadoop file-system calls the store needs (listing and markers)."""
 
@@ -131,7 +158,7 @@ class LayerStore:
 
     # --------------------------------------------------------------- appends
     def _append(self, table: str, df: DataFrame, run_id, day_col) -> None:
-        run = run_id if isinstance(run_id, Column) else F.lit(run_id)
+        run = run_name(run_id if isinstance(run_id, Column) else F.lit(run_id))
         (
             df.withColumns({"day": day_col, "run": run})
             .write.mode("overwrite")
@@ -148,17 +175,31 @@ class LayerStore:
 
     def append_raw(self, batch: DataFrame, run_id) -> None:
         """Append a batch of RAW rows as run ``run_id`` (a name, or a column naming
-        each row's run), partitioned by load day."""
-        if isinstance(run_id, Column):
-            rows = batch.select(*RAW_COLUMNS, run_id.alias("run"))
-            self._append("raw", rows, F.col("run"), load_day("fecha_copia"))
-        else:
-            self._append("raw", batch.select(*RAW_COLUMNS), run_id, load_day("fecha_copia"))
+        each row's run), partitioned by load day.
+
+        A run that is loaded again keeps its earlier rows on disk but no longer shows
+        them: the new load counts instead, whatever days its rows have, and the merge
+        notices that a run it had covered has changed.
+        """
+        run = run_name(run_id if isinstance(run_id, Column) else F.lit(run_id))
+        held = self.fs.partition_values(self.path("raw"), 2, "run")
+        if held:
+            runs = sorted({(_REPEATED.fullmatch(n) or [n, n])[1] for n in held})
+            again = F.concat(run, F.lit(f"~load-{newest_loads(held)[1] + 1}"))
+            run = F.when(run.isin(runs), again).otherwise(run)
+        self._append("raw", batch.select(*RAW_COLUMNS, run.alias("run")), F.col("run"), load_day("fecha_copia"))
+
+    def _raw_loads(self) -> DataFrame | None:
+        """Appended RAW rows with their ``run``, without loads that a later one replaced."""
+        appended = self._read_appended("raw", RAW_SCHEMA)
+        held = self.fs.partition_values(self.path("raw"), 2, "run")
+        replaced = sorted(held - newest_loads(held)[0])
+        return appended.where(~F.col("run").isin(replaced)) if replaced else appended
 
     def raw(self) -> DataFrame:
         """All of RAW: the base table plus every appended run."""
         parts = [self.raw_base.select(*RAW_COLUMNS)] if self.raw_base is not None else []
-        appended = self._read_appended("raw", RAW_SCHEMA)
+        appended = self._raw_loads()
         if appended is not None:
             parts.append(appended.select(*RAW_COLUMNS))
         if not parts:
@@ -255,8 +296,8 @@ class LayerStore:
 
     # ------------------------------------------------------ dedup index
     def raw_runs(self) -> set[str]:
-        """Runs present in RAW (``BASE_RUN`` for the base table), from folder names."""
-        runs = self.fs.partition_values(self.path("raw"), 2, "run")
+        """Loads that make up RAW (``BASE_RUN`` for the base table), from folder names."""
+        runs = newest_loads(self.fs.partition_values(self.path("raw"), 2, "run"))[0]
         if self.raw_base is not None:
             runs.add(BASE_RUN)
         return runs

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from freshlayer.operators.dedup import latest_per_key
 from freshlayer.plans.pipeline import Pipeline
 from freshlayer.sources import tables
-from freshlayer.sources.layers import LayerStore
+from freshlayer.sources.layers import LayerStore, run_name
 from freshlayer.spec import INT_COLUMNS, VARIANT_CALLS
 from freshlayer.streaming.staged import run_available
 
@@ -61,7 +61,7 @@ class LandingIngest:
         ).orderBy("modification_time", "path").collect()
         done = self.store.logged_runs()
         for row in order:
-            if row["path"] in done:
+            if run_name(row["path"]) in done:
                 continue
             one = files.where(F.col("path") == row["path"])
             self.pipeline.run_delivery(one, row["path"], row["t"])
