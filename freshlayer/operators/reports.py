@@ -299,3 +299,23 @@ def spelling_variants(df: DataFrame, columns) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("rows"))
         .where(F.col("spellings") > 1)
     )
+
+
+def conflicting_results(raw: DataFrame) -> DataFrame:
+    """Samples with contradictory results for one variant, and the newest result.
+
+    Ids, samples and results are compared without outer spaces and in upper case; rows
+    that lack one are left out.  Rows without a load time count as results, never as
+    the newest.  The history is first reduced to one row per result, so a control key
+    with very many loads costs no more than any other.
+    """
+    parts = ["id", "muestra", "resultado"]
+    clean = raw.select(*[F.upper(F.trim(c)).alias(c) for c in parts], "fecha_copia")
+    per_result = clean.where(" and ".join(f"{c} <> ''" for c in parts)).groupBy(*parts).agg(F.max("fecha_copia").alias("newest"))
+    per_pair = per_result.groupBy("id", "muestra").agg(
+        F.array_sort(F.collect_list(F.struct("resultado", "newest"))).alias("found"), F.max("newest").alias("latest")
+    )
+    newest = F.filter("found", lambda x: x.newest == F.col("latest"))
+    return per_pair.where(F.size("found") > 1).select(
+        "id", "muestra", F.col("found.resultado").alias("results"), "latest", newest.getField("resultado").alias("newest_results")
+    )

@@ -507,3 +507,22 @@ def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def origin_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Lab origins written several ways (case, surrounding spaces), with their rows."""
     return reports.spelling_variants(_raw(spark, folder), ["origen"])
+
+
+CONFLICTING_RESULTS_SQL = """
+WITH clean AS (
+  SELECT upper(trim(id, ' ')) AS id, upper(trim(muestra, ' ')) AS muestra, upper(trim(resultado, ' ')) AS resultado, fecha_copia
+  FROM raw_history
+), rows_ AS (
+  SELECT *, max(fecha_copia) OVER (PARTITION BY id, muestra) AS latest
+  FROM clean WHERE id <> '' AND muestra <> '' AND resultado <> ''
+)
+SELECT id, muestra, list_sort(list(DISTINCT resultado)) AS results, any_value(latest) AS latest,
+  coalesce(list_sort(list(DISTINCT resultado) FILTER (fecha_copia = latest)), []) AS newest_results
+FROM rows_ GROUP BY id, muestra HAVING count(DISTINCT resultado) > 1
+"""
+
+
+def conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples whose history holds contradictory results for the same variant."""
+    return reports.conflicting_results(_raw(spark, folder))

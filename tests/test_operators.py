@@ -206,3 +206,15 @@ def test_dedup_with_a_hot_key_matches_brute_force(spark):
     want = {k: (dt.datetime(2024, 1, r[5], 5), int(r[3]), None if r[4] is None else float(r[4]))
             for k, r in best.items()}
     assert got == want
+
+
+def test_conflicting_results_by_hand(spark):
+    """Rows made up for the test: case and outer spaces make no conflict; a tie gives two newest results."""
+    from freshlayer.operators.reports import conflicting_results
+
+    rows = [("rs1", "S1", "POS", "2024-01-01"), (" RS1", "s1", "neg ", "2024-02-01"), ("rs1", "S1", "pos", "2024-02-01"),
+            ("rs2", "S1", "POS", "2024-01-01"), ("rs2", "S1", " pos", "2024-03-01"), ("rs3", "S1", "NEG", None),
+            ("rs3", "S1", "POS", None), ("rs4", "S1", "POS", None), ("rs4", "S1", " ", None), (None, "S1", "NEG", None)]
+    raw = spark.createDataFrame(rows, "id string, muestra string, resultado string, t string").selectExpr("id", "muestra", "resultado", "timestamp(t) AS fecha_copia")
+    found = {r.id: (r.results, r.latest and str(r.latest.date()), r.newest_results) for r in conflicting_results(raw).collect()}
+    assert found == {"RS1": (["NEG", "POS"], "2024-02-01", ["NEG", "POS"]), "RS3": (["NEG", "POS"], None, [])}

@@ -12,6 +12,7 @@ from freshlayer.plans import history, loads, runs, staging
 from helpers import duck, rows_of, sql_rows
 
 CASES = {
+    "conflicting_results": (history.conflicting_results, history.CONFLICTING_RESULTS_SQL),
     "latest_per_key": (history.latest_per_key, history.LATEST_PER_KEY_SQL),
     "strict_type_cast": (history.strict_type_cast, history.STRICT_TYPE_CAST_SQL),
     "lineage_stamp": (history.lineage_stamp, history.LINEAGE_STAMP_SQL),
