@@ -247,6 +247,7 @@ def gate_report(parsed: DataFrame) -> DataFrame:
     })
     failure = (
         F.when(~F.col("valid_utf8"), "utf8")
+        .when(~F.col("has_header") & (F.col("records") == 0), "empty")
         .when((F.col("repeats") > 0) | (F.col("bad_widths") > 0), "dialect")
         .when(F.col("has_header") & ((F.size("missing") > 0) | (F.size("extra") > 0)), "columns")
         .when(F.col("records") == 0, "empty")

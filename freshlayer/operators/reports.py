@@ -8,6 +8,8 @@ report needs next to per-group values are scalar subqueries, never joins.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,8 +196,10 @@ def day_partition_counts(layers: dict[str, DataFrame], spec: TableSpec = VARIANT
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame:
-    """Classify each key of two snapshots as inserted, deleted, updated or unchanged."""
-    cols = spec.state_non_key_columns
+    """Classify each key of two snapshots as inserted, deleted, updated or unchanged.
+
+    Lineage is not compared: a run restamps it on every key it merges."""
+    cols = spec.non_key_columns
     o = old.select(*spec.key, *[F.col(c).alias(f"o_{c}") for c in cols],
                    F.lit(True).alias("in_old")).alias("o")
     n = new.select(*spec.key, *[F.col(c).alias(f"n_{c}") for c in cols],
@@ -319,3 +323,77 @@ def conflicting_results(raw: DataFrame) -> DataFrame:
     return per_pair.where(F.size("found") > 1).select(
         "id", "muestra", F.col("found.resultado").alias("results"), "latest", newest.getField("resultado").alias("newest_results")
     )
+
+
+def load_contribution(typed_raw: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame:
+    """Per load: its rows and keys, which keys were new, changed or merely sent again,
+    and for which keys no later load came.
+
+    A key's version in a load is found by an aggregate that starts before the shuffle;
+    the window per key then holds one row per load.  Rows without a load time are left out.
+    """
+    version = F.max(F.struct(*[F.col(c) for c in spec.tie_break_columns]))
+    per_load = typed_raw.where(F.col(spec.version).isNotNull()).groupBy(*spec.key, spec.version).agg(
+        F.count(F.lit(1)).alias("n"), version.alias("v")
+    )
+    by_time = Window.partitionBy(*spec.key).orderBy(spec.version)
+    seen = per_load.select(
+        spec.version, "n",
+        F.lag(spec.version).over(by_time).isNull().alias("is_new"),
+        F.lead(spec.version).over(by_time).isNull().alias("stands"),
+        F.col("v").eqNullSafe(F.lag("v").over(by_time)).alias("same"),
+    )
+    return seen.groupBy(spec.version).agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if("is_new").alias("new_keys"),
+        F.count_if(~F.col("is_new") & ~F.col("same")).alias("changed_keys"),
+        F.count_if(~F.col("is_new") & F.col("same")).alias("resent_keys"),
+        F.count_if("stands").alias("standing_keys"),
+    )
+
+
+def variant_frequency(raw: DataFrame) -> DataFrame:
+    """Per variant: how many samples have a known genotype, how many carry an alternate
+    allele, and the share of alternate alleles.
+
+    Each sample counts with its newest row, whatever the result.  ``format`` names the
+    colon-separated fields of ``valor``; in the field ``GT`` 0 is the reference, another
+    whole number an alternate allele and anything else unknown.
+    """
+    per_sample = replace(VARIANT_CALLS, key=("id", "muestra"))
+    newest = latest_per_key(raw.where(~any_null(per_sample.key)), per_sample, text=True)
+    at = F.array_position(F.split("format", ":"), "GT")
+    genotype = F.when(at > 0, F.get(F.split("valor", ":"), (at - 1).cast("int")))
+    known = F.filter(F.coalesce(F.split(genotype, "[/|]"), F.array()), lambda a: a.rlike("^[0-9]+$"))
+    counted = newest.select(
+        "id", F.size(known).alias("known"), F.size(F.filter(known, lambda a: ~a.rlike("^0+$"))).alias("alt")
+    )
+    return counted.groupBy("id").agg(
+        F.count_if(F.col("known") > 0).alias("samples"),
+        F.count_if(F.col("alt") > 0).alias("carriers"),
+        F.sum("known").alias("alleles"),
+        F.sum("alt").alias("alt_alleles"),
+        F.try_divide(F.sum("alt"), F.sum("known")).alias("frequency"),
+    )
+
+
+def largest_load(raw: DataFrame, spec: TableSpec = VARIANT_CALLS) -> Column:
+    """Time of the load with the most rows, the latest one on a tie, as a scalar."""
+    loads = raw.where(F.col(spec.version).isNotNull()).groupBy(spec.version).agg(F.count(F.lit(1)).alias("n"))
+    return loads.agg(F.max(F.struct("n", spec.version))[spec.version].alias("load")).scalar()
+
+
+def rollback_effects(held: DataFrame, load: Column, final: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame:
+    """For each key of ``held`` (rows of an undone load) what stands in ``final``, built
+    without that load: nothing, an older row brought back, or the newer row as before."""
+    keys = held.select(*spec.key).distinct().alias("k")
+    joined = keys.join(final.withColumn("found", F.lit(True)).alias("f"),
+                       [F.col(f"k.{c}").eqNullSafe(F.col(f"f.{c}")) for c in spec.key], "left")
+    effect = (
+        F.when(F.col("found").isNull(), "removed")
+        .when(F.col(f"f.{spec.version}") > load, "unaffected")
+        .otherwise("restored")
+    )
+    return joined.select(*[f"k.{c}" for c in spec.key], effect.alias("effect"),
+                         F.col(f"f.{spec.version}").alias("stands_from"), "f.pos", "f.qual", "f.valor", "f.origen")

@@ -6,7 +6,7 @@ distinct rows, while ``recent_runs`` shows the log as it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshlayer.spec import LOG_COLUMNS, MISSING_ARCHIVE_SUFFIX, STATUS_ERROR, STATUS_SUCCESS
@@ -85,3 +85,63 @@ def missed_weekly_runs(log: DataFrame) -> DataFrame:
         .where(F.coalesce(F.col("successes"), F.lit(0)) == 0)
         .select("slot", F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"))
     )
+
+
+def _numbered(log: DataFrame, counted) -> DataFrame:
+    """Distinct runs (``error`` aside) with ``before``: how many runs earlier in the log
+    meet ``counted``, and ``errors``: the error texts of a run's copies.
+
+    Runs are counted within each day, and days are added up on one row per day, so no
+    task holds the whole log.
+    """
+    facts = [c for c in LOG_COLUMNS if c != "error"]
+    runs = log.groupBy(*facts).agg(F.collect_set("error").alias("errors")).withColumn("day", F.to_date("fecha_proceso"))
+    hit = counted.cast("bigint")
+    so_far = Window.partitionBy("day").orderBy(*facts).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy("day").agg(F.sum(hit).alias("in_day")).select(
+        F.col("day").alias("of_day"), F.coalesce(F.sum("in_day").over(earlier), F.lit(0)).alias("days_before")
+    )
+    return (
+        runs.withColumn("in_day", F.coalesce(F.sum(hit).over(so_far), F.lit(0)))
+        .join(days, F.col("day").eqNullSafe(F.col("of_day")))
+        .withColumn("before", F.col("days_before") + F.col("in_day"))
+        .drop("day", "of_day", "in_day", "days_before")
+    )
+
+
+def run_incidents(log: DataFrame) -> DataFrame:
+    """Each unbroken series of failed runs: its span, errors and the run that ended it.
+
+    Failed runs with the same number of other runs before them form one series, and
+    the next other run is the one with that very number.
+    """
+    runs = _numbered(log, F.col("status") != STATUS_ERROR)
+    failed = F.col("status") == STATUS_ERROR
+    series = runs.groupBy("before").agg(
+        F.min(F.when(failed, F.col("fecha_proceso"))).alias("started"),
+        F.max(F.when(failed, F.col("fecha_proceso"))).alias("last_failed"),
+        F.count_if(failed).alias("failures"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(failed, F.col("errors")))))).alias("errors"),
+        F.max(F.when(F.col("status") == STATUS_SUCCESS, F.col("fecha_proceso"))).alias("recovered_at"),
+    )
+    return series.where("failures > 0").drop("before")
+
+
+def unlogged_growth(log: DataFrame) -> DataFrame:
+    """Per successful run: the history's size after it, the rows logged since the last
+    successful run, and the growth that no run logged (negative if rows vanished)."""
+    ok = F.col("status") == STATUS_SUCCESS
+    steps = _numbered(log, ok).groupBy("before").agg(
+        F.sum("filas_raw").alias("logged"),
+        F.max(F.when(ok, F.struct(
+            "fecha_proceso", "ingestion_id",
+            (F.col("total_filas_tabla_unificado") + F.col("filas_duplicadas_removidas")).alias("raw_total"),
+        ))).alias("run"),
+    ).where("run is not null").select("before", "run.*", "logged")
+    last = steps.select((F.col("before") + 1).alias("before"), F.col("raw_total").alias("last_total"))
+    return steps.join(last, "before", "left").select(
+        "fecha_proceso", "ingestion_id", "raw_total",
+        F.when(F.col("last_total").isNotNull(), F.col("logged")).alias("logged"),
+        (F.col("raw_total") - F.col("last_total") - F.col("logged")).alias("unlogged"),
+    )

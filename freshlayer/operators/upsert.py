@@ -61,11 +61,11 @@ def keyed_upsert(
 def upsert_effects(target: DataFrame, source: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame:
     """One row: how a merge splits into updated, inserted and kept rows.
 
-    ``changed`` counts updated rows where any column the merge overwrites (every
-    non-key column, lineage included) differs from the target's, NULL equal to NULL.
+    ``changed`` counts updated rows where any column but the key and the lineage (which
+    a merge restamps on every row) differs from the target's, NULL equal to NULL.
     One full outer join on the key gives all four counts.
     """
-    cols = spec.state_non_key_columns
+    cols = spec.non_key_columns
     t = target.select(*spec.key, *[F.col(c).alias(f"t_{c}") for c in cols],
                       F.lit(True).alias("in_t"))
     s = source.select(*spec.key, *[F.col(c).alias(f"s_{c}") for c in cols],

@@ -267,7 +267,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_UPSERT_SOURCE_SQL}) s
 
 SNAPSHOT_DIFF_RUN_ID = "snapshot-diff"
 
-_NON_KEY = [c for c in INT_COLUMNS if c not in ("id", "muestra", "resultado")]
+_NON_KEY = VARIANT_CALLS.non_key_columns
 
 _DIFF_SOURCE_SQL = (
     f"SELECT {RAW_COLUMNS_SQL}, '{SNAPSHOT_DIFF_RUN_ID}' AS ingestion_id, "
@@ -526,3 +526,55 @@ FROM rows_ GROUP BY id, muestra HAVING count(DISTINCT resultado) > 1
 def conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
     """Samples whose history holds contradictory results for the same variant."""
     return reports.conflicting_results(_raw(spark, folder))
+
+
+LOAD_CONTRIBUTION_SQL = f"""
+WITH typed AS (SELECT * FROM ({TYPED_RAW_SQL}) WHERE fecha_copia IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, muestra, resultado, fecha_copia ORDER BY {NEWEST_FIRST_SQL}) AS rn,
+         count(*) OVER (PARTITION BY id, muestra, resultado, fecha_copia) AS n
+  FROM typed
+), v AS (
+  SELECT id, muestra, resultado, fecha_copia, n,
+         struct_pack(chrom, pos, ref, alt, qual, filter, info, format, valor, origen) AS version
+  FROM ranked WHERE rn = 1
+), s AS (
+  SELECT *, lag(fecha_copia) OVER w IS NULL AS is_new, lead(fecha_copia) OVER w IS NULL AS stands,
+         version IS NOT DISTINCT FROM lag(version) OVER w AS same
+  FROM v WINDOW w AS (PARTITION BY id, muestra, resultado ORDER BY fecha_copia)
+)
+SELECT fecha_copia, CAST(sum(n) AS BIGINT) AS rows, count(*) AS keys, count(*) FILTER (is_new) AS new_keys,
+       count(*) FILTER (NOT is_new AND NOT same) AS changed_keys,
+       count(*) FILTER (NOT is_new AND same) AS resent_keys, count(*) FILTER (stands) AS standing_keys
+FROM s GROUP BY fecha_copia
+"""
+
+VARIANT_FREQUENCY_SQL = f"""
+WITH newest AS (
+  SELECT id, string_split(format, ':') AS names, string_split(valor, ':') AS vals FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, muestra ORDER BY {NEWEST_FIRST_SQL}) AS rn
+    FROM ({TYPED_RAW_SQL}) WHERE id IS NOT NULL AND muestra IS NOT NULL
+  ) WHERE rn = 1
+), alleles AS (
+  SELECT id, list_filter(string_split(replace(vals[list_position(names, 'GT')], '|', '/'), '/'),
+                         lambda a: regexp_full_match(a, '[0-9]+')) AS known
+  FROM newest
+), n AS (
+  SELECT id, coalesce(len(known), 0) AS known,
+         coalesce(len(list_filter(known, lambda a: NOT regexp_full_match(a, '0+'))), 0) AS alt FROM alleles
+)
+SELECT id, count(*) FILTER (known > 0) AS samples, count(*) FILTER (alt > 0) AS carriers,
+       CAST(sum(known) AS BIGINT) AS alleles, CAST(sum(alt) AS BIGINT) AS alt_alleles,
+       CASE WHEN sum(known) > 0 THEN sum(alt) / sum(known) END AS frequency
+FROM n GROUP BY id
+"""
+
+
+def load_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What each load brought: new, changed and resent keys, and keys for which it still stands."""
+    return reports.load_contribution(_strict(_raw(spark, folder).select(*RAW_COLUMNS)))
+
+
+def variant_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Alternate allele frequency and carriers of each variant over all samples."""
+    return reports.variant_frequency(_raw(spark, folder))

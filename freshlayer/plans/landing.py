@@ -102,3 +102,11 @@ def backfill_load(spark: SparkSession, folder: str) -> DataFrame:
     store = LayerStore(spark, fresh_dir(spark, "backfill"), raw_base=tables.raw_history(spark, folder))
     loaded = backfill.load(store, landed)
     return loaded
+
+
+def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history files of the inbox into RAW; per file, the rows loaded or why none were."""
+    spark = ensure_utc(spark)
+    files = tables.inbox_files(spark, folder).where(F.col("path").startswith(HISTORY_PREFIX))
+    store = LayerStore(spark, fresh_dir(spark, "backfill-report"))
+    return backfill.load_and_report(store, files)

@@ -21,7 +21,15 @@ from freshlayer.plans.pipeline import GateError, Pipeline, at, log_row, results_
 from freshlayer.session import ensure_utc, fresh_dir
 from freshlayer.sources import tables
 from freshlayer.sources.layers import LayerStore, scan_layer
-from freshlayer.spec import INT_COLUMNS, INT_SCHEMA, LOG_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, VARIANT_CALLS
+from freshlayer.spec import (
+    INT_COLUMNS,
+    INT_SCHEMA,
+    LOG_COLUMNS,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    STATUS_ERROR,
+    VARIANT_CALLS,
+)
 
 # Fixed parameters of the sample runs.
 MERGE_RUN_ID = "build_intermediate"
@@ -273,6 +281,30 @@ def replay_counters(raw: DataFrame, state: DataFrame, staged: DataFrame) -> Data
     )
 
 
+def replay_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit rows logged by replaying every weekly delivery, in name order, as runs.
+
+    ``error`` is ``key`` for a delivery that the load gate rejects and ``number`` for a
+    run whose history holds a bad number."""
+    store = _store(spark, folder, "replay-log")
+    weekly = tables.weekly_rows(store.spark, folder)
+    counters = replay_counters(store.raw_base, store.int_base, quality.normalize_tokens(weekly))
+    error = F.when(F.col("filas_raw") == 0, "key").otherwise("number")
+    rows = counters.join(quality.delivery_load_times(weekly), "delivery").select(
+        F.col("fecha_copia").alias("fecha_proceso"),
+        F.col("delivery").alias("ingestion_id"),
+        "filas_raw",
+        F.col("total_filas").alias("total_filas_tabla_unificado"),
+        F.col("removed").alias("filas_duplicadas_removidas"),
+        F.lit(None).cast("string").alias("ruta_gcs"),
+        F.col("delivery").alias("archivo"),
+        "status",
+        F.when(F.col("status") == STATUS_ERROR, error).alias("error"),
+    )
+    store.append_log(rows, F.col("ingestion_id"))
+    return LayerStore(store.spark, store.root).logs()
+
+
 # ------------------------------------------------------------------- SQL
 BUILD_FINAL_SQL = FINAL_FROM_STATE_SQL
 
@@ -357,3 +389,11 @@ SELECT delivery,
        CAST(CASE WHEN accepted AND NOT poisoned THEN raw_so_far - keys_so_far ELSE 0 END AS BIGINT) AS removed
 FROM c
 """
+
+REPLAY_RUN_LOG_SQL = f"""
+SELECT t.fecha_copia AS fecha_proceso, r.delivery AS ingestion_id, r.filas_raw,
+       r.total_filas AS total_filas_tabla_unificado, r.removed AS filas_duplicadas_removidas,
+       CAST(NULL AS VARCHAR) AS ruta_gcs, r.delivery AS archivo, r.status,
+       CASE WHEN r.status = 'ERROR' THEN CASE WHEN r.filas_raw = 0 THEN 'key' ELSE 'number' END END AS error
+FROM ({WEEKLY_REPLAY_SQL}) r JOIN ({LOAD_TIMES_SQL}) t USING (delivery)
+""".replace("staged_rows", "weekly_rows")

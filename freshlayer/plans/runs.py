@@ -55,6 +55,34 @@ GROUP BY s.slot
 HAVING count(*) FILTER (WHERE d.status = 'SUCCESS') = 0
 """
 
+_RUN_FACTS_SQL = ("fecha_proceso, ingestion_id, filas_raw, total_filas_tabla_unificado, "
+                  "filas_duplicadas_removidas, ruta_gcs, archivo, status")
+# Distinct runs in log order, numbered, with the successful runs before each.
+_ORDERED_RUNS_SQL = f"""
+SELECT *, count(*) FILTER (WHERE status = 'SUCCESS')
+            OVER (ORDER BY {_RUN_FACTS_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+FROM (SELECT {_RUN_FACTS_SQL}, list(error) FILTER (error IS NOT NULL) AS texts FROM run_log GROUP BY ALL)
+"""
+
+RUN_INCIDENTS_SQL = f"""
+WITH r AS ({_ORDERED_RUNS_SQL})
+SELECT min(fecha_proceso) AS started, max(fecha_proceso) AS last_failed, count(*) AS failures,
+       coalesce(list_sort(list_distinct(flatten(list(coalesce(texts, []))))), []) AS errors,
+       (SELECT min(fecha_proceso) FROM r s WHERE s.status = 'SUCCESS' AND s.before = r.before) AS recovered_at
+FROM r WHERE status = 'ERROR' GROUP BY before
+"""
+
+UNLOGGED_GROWTH_SQL = f"""
+WITH r AS ({_ORDERED_RUNS_SQL}),
+logged AS (SELECT before, sum(filas_raw) AS logged FROM r GROUP BY before),
+s AS (SELECT *, total_filas_tabla_unificado + filas_duplicadas_removidas AS raw_total FROM r WHERE status = 'SUCCESS'),
+d AS (SELECT s.*, lag(raw_total) OVER (ORDER BY s.before) AS last_total FROM s)
+SELECT fecha_proceso, ingestion_id, raw_total,
+       CAST(CASE WHEN last_total IS NOT NULL THEN logged END AS BIGINT) AS logged,
+       CAST(raw_total - last_total - logged AS BIGINT) AS unlogged
+FROM d JOIN logged USING (before)
+"""
+
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return tables.run_log(ensure_utc(spark), folder)
@@ -78,3 +106,13 @@ def failed_runs(spark: SparkSession, folder: str) -> DataFrame:
 def missed_weekly_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled Monday 05:00 UTC slots not followed by a successful run within the week."""
     return runlog.missed_weekly_runs(_log(spark, folder))
+
+
+def run_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unbroken series of failed runs, its errors and when runs recovered."""
+    return runlog.run_incidents(_log(spark, folder))
+
+
+def unlogged_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that came to the history or left it between runs without being logged."""
+    return runlog.unlogged_growth(_log(spark, folder))

@@ -209,8 +209,9 @@ class LayerStore:
             out = out.unionByName(p)
         return out
 
-    def append_log(self, row: DataFrame, run_id: str) -> None:
-        self._append("logs", row.select(*LOG_COLUMNS), run_id, F.to_date("fecha_proceso"))
+    def append_log(self, rows: DataFrame, run_id) -> None:
+        """Log runs: ``run_id`` is a name or a column naming each row's run."""
+        self._append("logs", rows.select(*LOG_COLUMNS), run_id, F.to_date("fecha_proceso"))
 
     def logs(self) -> DataFrame:
         parts = [self.log_base.select(*LOG_COLUMNS)] if self.log_base is not None else []

@@ -25,6 +25,8 @@ TABLE_SCHEMAS = {
     "run_log": LOG_SCHEMA,
     "staged_rows": STAGED_SCHEMA,
     "landed_files": LANDED_SCHEMA,
+    "weekly_rows": STAGED_SCHEMA,
+    "inbox_files": LANDED_SCHEMA,
 }
 
 
@@ -57,6 +59,14 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
+def weekly_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "weekly_rows")
+
+
+def inbox_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "inbox_files")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` as a file stream: each new file of the table is
     picked up once, in order, and remembered in the query's checkpoint.

@@ -117,11 +117,6 @@ class TableSpec:
     def non_key_columns(self) -> tuple[str, ...]:
         return tuple(c for c in self.columns if c not in self.key)
 
-    @property
-    def state_non_key_columns(self) -> tuple[str, ...]:
-        """Columns a merge overwrites on a matched key: all but the key, lineage included."""
-        return tuple(c for c in self.state_columns if c not in self.key)
-
     @property
     def tie_break_columns(self) -> tuple[str, ...]:
         """Columns that order rows sharing a key and a version, in table order."""

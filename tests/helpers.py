@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_history", "current_state", "run_log", "staged_rows", "landed_files")
+TABLES = ("raw_history", "current_state", "run_log", "staged_rows", "landed_files", "weekly_rows", "inbox_files")
 
 
 def norm(v):

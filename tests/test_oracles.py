@@ -8,10 +8,17 @@ from __future__ import annotations
 
 import pytest
 
-from freshlayer.plans import history, loads, runs, staging
+from freshlayer.plans import history, loads, repairs, runs, staging
 from helpers import duck, rows_of, sql_rows
 
 CASES = {
+    "load_contribution": (history.load_contribution, history.LOAD_CONTRIBUTION_SQL),
+    "variant_frequency": (history.variant_frequency, history.VARIANT_FREQUENCY_SQL),
+    "run_incidents": (runs.run_incidents, runs.RUN_INCIDENTS_SQL),
+    "unlogged_growth": (runs.unlogged_growth, runs.UNLOGGED_GROWTH_SQL),
+    "load_rollback": (repairs.load_rollback, repairs.LOAD_ROLLBACK_SQL),
+    "tolerant_build": (repairs.tolerant_build, repairs.TOLERANT_BUILD_SQL),
+    "replay_run_log": (loads.replay_run_log, loads.REPLAY_RUN_LOG_SQL),
     "conflicting_results": (history.conflicting_results, history.CONFLICTING_RESULTS_SQL),
     "latest_per_key": (history.latest_per_key, history.LATEST_PER_KEY_SQL),
     "strict_type_cast": (history.strict_type_cast, history.STRICT_TYPE_CAST_SQL),
