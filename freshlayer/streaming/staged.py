@@ -11,25 +11,34 @@ dynamic partition overwrite (or its own snapshot version), and the query's
 checkpoint records which batches committed.  A batch redelivered after a crash
 rewrites the same partition, so a restart never adds a row twice.
 
-A delivery is assumed to arrive whole within one file of the stream.
+A delivery may arrive in parts.  Each part makes the whole delivery so far be judged
+again, and readers take of each delivery the results of the last batch that held it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshlayer.functions.text import delivery_day
 from freshlayer.operators import quality
 from freshlayer.operators.dedup import latest_per_key
 from freshlayer.operators.typing import with_typed_columns
 from freshlayer.sources.layers import FileSystem
-from freshlayer.spec import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGED_SCHEMA, VARIANT_CALLS
+from freshlayer.spec import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGED_SCHEMA, TYPED_RAW_SCHEMA, VARIANT_CALLS
 
 LOAD_HOUR = quality.LOAD_HOUR
+_NAME = T.StructType([T.StructField("delivery", T.StringType())])
+_VERDICT = T.StructType(_NAME.fields + [
+    T.StructField("rows", T.LongType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 def kept_batches(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -73,12 +82,19 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch bigint").parquet(path)
 
 
+# The streamed state orders a key's rows by delivery: names begin with the date, so they
+# sort as load times do, also where a delivery still to come shifts those.
+_BY_DELIVERY = replace(
+    VARIANT_CALLS, columns=tuple("delivery" if c == "fecha_copia" else c for c in RAW_COLUMNS), version="delivery"
+)
+
+
 class StagedStream:
     """Gates, stamps and routes staged deliveries arriving as a stream.
 
-    Outputs under ``out``: ``deliveries`` (names seen, per batch), ``verdicts``,
-    ``accepted`` and ``quarantine`` rows, ``raw`` (rows appended, load-gated), and
-    ``state/version-<batch>`` (newest row per key so far).
+    Outputs under ``out``: ``arrived`` rows and ``deliveries`` (names, per batch),
+    ``verdicts``, ``accepted`` and ``quarantine`` rows, ``raw`` (rows appended,
+    load-gated), and ``state/version-<batch>`` (newest row per key so far).
     """
 
     def __init__(self, spark: SparkSession, out: str):
@@ -89,17 +105,20 @@ class StagedStream:
         return f"{self.out}/{name}"
 
     # --------------------------------------------------------------- pieces
-    def load_times(self, normalized: DataFrame, batch_id: int) -> DataFrame:
-        """Load time per delivery of this batch: 05:00 UTC on its date plus its rank
-        in name order among every delivery seen so far, in seconds."""
+    def arrived(self, batch_id: int) -> DataFrame:
+        return self._read("arrived", STAGED_SCHEMA).where(F.col("batch") <= batch_id).drop("batch")
+
+    def whole_deliveries(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
+        """All rows so far of the deliveries in ``batch``, missing values nulled, and
+        whether an earlier batch held a part of one of them."""
+        normalized = quality.normalize_tokens(batch).select(*STAGED_SCHEMA.names)
         here = normalized.select("delivery").distinct()
         write_batch(here, self.path("deliveries"), batch_id)
-        seen = read_batches(self.spark, self.path("deliveries"), "delivery string")
-        names = seen.where(F.col("batch") <= batch_id).select("delivery").distinct()
-        rank = F.row_number().over(Window.orderBy("delivery")) - 1
-        start = F.unix_seconds(F.to_timestamp(delivery_day("delivery"))) + LOAD_HOUR * 3600
-        ranked = names.select("delivery", F.timestamp_seconds(start + rank).alias("fecha_copia"))
-        return ranked.join(here, "delivery", "left_semi")
+        write_batch(normalized, self.path("arrived"), batch_id)
+        earlier = self._read("deliveries", _NAME).where(F.col("batch") < batch_id)
+        if earlier.join(here, "delivery", "left_semi").isEmpty():
+            return normalized, False
+        return self.arrived(batch_id).join(here, "delivery", "left_semi"), True
 
     def verdicts(self, normalized: DataFrame, numbers: bool) -> DataFrame:
         """Per delivery: rows, verdict and reason; ``numbers=False`` applies only the
@@ -110,22 +129,22 @@ class StagedStream:
             v = v.withColumn("accepted", F.col("reason").isNull())
         return v
 
-    def stamped_accepted(self, normalized: DataFrame, verdicts: DataFrame, batch_id: int) -> DataFrame:
-        ok = verdicts.where("accepted").select("delivery")
-        rows = normalized.join(ok, "delivery", "left_semi").drop("fecha_copia")
-        return rows.join(self.load_times(normalized, batch_id), "delivery")
+    def accepted_rows(self, normalized: DataFrame, numbers: bool) -> DataFrame:
+        ok = self.verdicts(normalized, numbers).where("accepted").select("delivery")
+        return normalized.join(ok, "delivery", "left_semi")
 
     # -------------------------------------------------------------- handlers
     def append_raw(self, batch: DataFrame, batch_id: int) -> None:
-        """Append every load-gated delivery's rows, stamped, with delivery and line."""
-        normalized = quality.normalize_tokens(batch)
-        verdicts = self.verdicts(normalized, numbers=False)
-        rows = self.stamped_accepted(normalized, verdicts, batch_id)
-        write_batch(rows.select("delivery", "line_no", *RAW_COLUMNS), self.path("raw"), batch_id)
+        """Append every load-gated delivery's rows with delivery and line, stamped with
+        05:00 UTC on the delivery's date."""
+        rows = self.accepted_rows(self.whole_deliveries(batch, batch_id)[0], numbers=False)
+        start = F.unix_seconds(F.to_timestamp(delivery_day("delivery"))) + LOAD_HOUR * 3600
+        stamped = rows.withColumn("fecha_copia", F.timestamp_seconds(start))
+        write_batch(stamped.select("delivery", "line_no", *RAW_COLUMNS), self.path("raw"), batch_id)
 
     def gate(self, batch: DataFrame, batch_id: int) -> None:
         """Verdict per delivery (key, then number); route rows to accepted or quarantine."""
-        normalized = quality.normalize_tokens(batch)
+        normalized = self.whole_deliveries(batch, batch_id)[0]
         verdicts = self.verdicts(normalized, numbers=True)
         write_batch(verdicts, self.path("verdicts"), batch_id)
         routed = normalized.join(verdicts.select("delivery", "accepted", "reason"), "delivery")
@@ -133,41 +152,52 @@ class StagedStream:
         write_batch(routed.where(~F.col("accepted")).drop("accepted"), self.path("quarantine"), batch_id)
 
     def latest(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold the batch's accepted rows into the newest-row-per-key state."""
-        normalized = quality.normalize_tokens(batch)
-        verdicts = self.verdicts(normalized, numbers=True)
-        rows = self.stamped_accepted(normalized, verdicts, batch_id).select(*RAW_COLUMNS)
-        typed = with_typed_columns(rows)
-        previous = self.state(before=batch_id)
-        state = latest_per_key(previous.unionByName(typed), VARIANT_CALLS)
+        """Fold the batch's accepted rows into the newest-row-per-key state.
+
+        Where a delivery goes on that an earlier batch began, its verdict may turn, so
+        the state is built from all rows again."""
+        normalized, goes_on = self.whole_deliveries(batch, batch_id)
+        rows = self.accepted_rows(self.arrived(batch_id) if goes_on else normalized, numbers=True)
+        typed = with_typed_columns(rows.select(*_BY_DELIVERY.columns))
+        previous = None if goes_on else self._state(before=batch_id)
+        state = latest_per_key(typed if previous is None else previous.unionByName(typed), _BY_DELIVERY)
         state.write.mode("overwrite").parquet(self.path(f"state/version-{batch_id:012d}"))
 
     # ---------------------------------------------------------------- reads
-    def state(self, before: int | None = None) -> DataFrame:
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        return read_batches(self.spark, self.path(name), columns)
+
+    def _results(self, name: str, schema: T.StructType) -> DataFrame:
+        """Table ``name`` with, of each delivery, the rows of the last batch that held it."""
+        last = self._read("deliveries", _NAME).groupBy("delivery").agg(F.max("batch").alias("batch"))
+        return self._read(name, schema).join(last, ["delivery", "batch"], "left_semi").select(*schema.names)
+
+    def _state(self, before: int | None = None) -> DataFrame | None:
         """The newest committed state version (older than ``before`` when given)."""
         fs = FileSystem(self.spark)
         names = [n for n in fs.children(self.path("state")) if n.startswith("version-")
                  and fs.exists(f"{self.path('state')}/{n}/_SUCCESS")]
         if before is not None:
             names = [n for n in names if int(n.split("-")[1]) < before]
-        typed_schema = with_typed_columns(self.spark.createDataFrame([], RAW_SCHEMA)).schema
-        if not names:
-            return self.spark.createDataFrame([], typed_schema)
-        return self.spark.read.schema(typed_schema).parquet(f"{self.path('state')}/{names[-1]}")
+        return self.spark.read.parquet(f"{self.path('state')}/{names[-1]}") if names else None
+
+    def state(self) -> DataFrame:
+        """The newest row per key over all accepted deliveries, at their load times."""
+        state = self._state()
+        if state is None:
+            return self.spark.createDataFrame([], TYPED_RAW_SCHEMA)
+        times = quality.delivery_load_times(self._read("deliveries", _NAME))
+        return state.join(times, "delivery").select(*RAW_COLUMNS)
 
     def raw(self) -> DataFrame:
-        cols = "delivery string, line_no bigint, " + ", ".join(
-            f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields
-        )
-        return read_batches(self.spark, self.path("raw"), cols).drop("batch")
+        return self._results("raw", T.StructType(STAGED_SCHEMA.fields[:2] + RAW_SCHEMA.fields))
 
     def verdict_table(self) -> DataFrame:
-        schema = "delivery string, rows bigint, accepted boolean, reason string"
-        return read_batches(self.spark, self.path("verdicts"), schema).drop("batch")
+        return self._results("verdicts", _VERDICT)
 
     def accepted(self) -> DataFrame:
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGED_SCHEMA.fields)
-        return read_batches(self.spark, self.path("accepted"), cols).drop("batch")
+        return self._results("accepted", STAGED_SCHEMA)
 
 
 def rows_per_day(accepted: DataFrame) -> DataFrame:

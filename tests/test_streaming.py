@@ -66,7 +66,7 @@ def test_raw_append_is_exactly_once_across_restarts(spark, scratch, staged_folde
     rows = {(r["delivery"], r["line_no"]): r["fecha_copia"] for r in proc.raw().collect()}
     assert len(rows) == 5
     assert rows[(D1, 1)] == dt.datetime(2024, 1, 1, 5, 0, 0)
-    assert rows[(D3, 1)] == dt.datetime(2024, 1, 15, 5, 0, 2)
+    assert rows[(D3, 1)] == dt.datetime(2024, 1, 15, 5, 0, 0)
 
 
 def test_redelivered_batch_adds_nothing(spark, scratch):
@@ -99,6 +99,22 @@ def test_latest_per_key_state_matches_batch(spark, scratch, staged_folder):
     assert state == {("rs1", 99), ("rs2", 10)}
 
 
+def test_a_delivery_in_two_parts_is_judged_as_one(spark, scratch, staged_folder):
+    """Its second part has no key: the rows of the first must go too."""
+    table, out = f"{staged_folder}/staged_rows.parquet", f"{scratch}/out"
+    handlers = ("append_raw", "gate", "latest")
+    first = [drain(spark, staged_folder, f"{out}-{h}", h) for h in handlers]
+    assert (first[0].raw().count(), first[2].state().count()) == (3, 2)
+    add_part(spark, table, [staged_row(D1, 4, id="NA"), staged_row("drop/2024/01/20/d4.csv", 1, pos="99")])
+    raw, gate, latest = [drain(spark, staged_folder, f"{out}-{h}", h) for h in handlers]
+    assert [r["delivery"] for r in raw.raw().collect()] == ["drop/2024/01/20/d4.csv"]
+    assert {r["delivery"]: (r["rows"], r["reason"]) for r in gate.verdict_table().collect()} == {
+        D1: (4, "key"), D2: (1, "key"), "drop/2024/01/20/d4.csv": (1, None)}
+    assert gate.accepted().count() == 1
+    assert [(r["pos"], r["fecha_copia"]) for r in latest.state().collect()] == [
+        (99, dt.datetime(2024, 1, 20, 5, 0, 2))]
+
+
 def landed_part(spark, table_dir, files, when):
     rows = [(p, when + dt.timedelta(minutes=i), len(c.encode()), bytearray(c.encode()))
             for i, (p, c) in enumerate(files.items())]
