@@ -263,32 +263,19 @@ def gate_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_records(parsed: DataFrame, file_condition: Column | None = None) -> DataFrame:
+def scan_records(parsed: DataFrame, clean_only: bool = False) -> DataFrame:
     """String rows bound by name, missing-value tokens nulled.
 
-    With ``file_condition`` (a predicate over a file row's columns) only records of
-    files meeting it are kept.  The file's verdict reaches its records through a
-    window on the path, so the files are parsed once and nothing is joined.
+    With ``clean_only`` only records of files with a clean dialect and every expected
+    column are kept.  The parser tells each record whether its file is clean, and there a
+    field that is not bound means a missing column, so nothing is shuffled.
     """
-    records = parsed
-    if file_condition is not None:
-        ok = F.max(F.when(F.col("kind") == "file", file_condition)).over(Window.partitionBy("path"))
-        records = parsed.withColumn("__file_ok", ok).where(F.col("__file_ok"))
-    records = records.where(F.col("kind") == "record")
+    records = parsed.where(F.col("kind") == "record")
+    if clean_only:
+        expected = F.slice("bound", 1, len(SOURCE_COLUMNS))
+        records = records.where(F.col("clean") & F.forall(expected, lambda v: v.isNotNull()))
     return records.select(
         "path",
         "record_no",
         *[null_if_token(F.get(F.col("bound"), i)).alias(c) for i, c in enumerate(SOURCE_COLUMNS)],
     )
-
-
-def scannable() -> Column:
-    """Predicate on a file row: valid UTF-8, a clean dialect and every expected column."""
-    lowered = _lowered_header()
-    return (
-        F.col("valid_utf8")
-        & F.col("header").isNotNull()
-        & (F.col("short_records") + F.col("long_records") == 0)
-        & (F.size(repeated_names(lowered)) == 0)
-        & (F.size(missing_columns(lowered)) == 0)
-    )

@@ -70,7 +70,7 @@ def delivery_gate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_string_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable delivery parsed into string rows bound by lower-cased header name."""
-    return quality.scan_records(parsed_deliveries(_landed(spark, folder)), quality.scannable())
+    return quality.scan_records(parsed_deliveries(_landed(spark, folder)), clean_only=True)
 
 
 def source_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,12 +69,21 @@ def first_delivery(staged: DataFrame) -> str | None:
     return row["d"]
 
 
-def load_time_text(staged: DataFrame, delivery: str, days_later: int = 0) -> str:
+def load_time_text(staged: DataFrame, delivery: str) -> str:
     """A delivery's scheduled load time as UTC text, formatted by Spark in the UTC
     session zone (so no Python-side time-zone conversion is involved)."""
     times = quality.delivery_load_times(staged).where(F.col("delivery") == delivery)
-    shifted = F.col("fecha_copia") + F.make_interval(days=F.lit(days_later))
-    return times.select(F.date_format(shifted, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()["t"]
+    return times.select(F.date_format("fecha_copia", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()["t"]
+
+
+def times_after_all_loads(store: LayerStore, scheduled: str) -> tuple[str, str]:
+    """Two run times, ``REPLAY_GAP_DAYS`` apart, later than any load so far and no
+    earlier than ``scheduled``, as UTC text."""
+    loads = store.raw().select("fecha_copia").unionByName(store.current().select("fecha_copia"))
+    first = F.greatest(F.max("fecha_copia") + F.make_interval(days=F.lit(1)), at(scheduled))
+    second = first + F.make_interval(days=F.lit(REPLAY_GAP_DAYS))
+    row = loads.select(*[F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(n) for n, t in (("a", first), ("b", second))]).first()
+    return row["a"], row["b"]
 
 
 # ---------------------------------------------------------------- RAW loads
@@ -176,13 +185,13 @@ def run_pipeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_idempotence(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the first staged delivery twice (a week apart) and compare the two FINALs."""
+    """Load the first staged delivery twice, a week apart and after every other load, and
+    compare the two FINALs."""
     store = _store(spark, folder, "replay")
     staged = tables.staged_rows(store.spark, folder)
     d = first_delivery(staged)
     batch = staged.where(F.col("delivery") == d)
-    t1 = load_time_text(staged, d)
-    t2 = load_time_text(staged, d, REPLAY_GAP_DAYS)
+    t1, t2 = times_after_all_loads(store, load_time_text(staged, d))
     pipe = Pipeline(store)
     for run_id, t in ((f"{d}#1", t1), (f"{d}#2", t2)):
         try:

@@ -103,17 +103,16 @@ def key_completeness_gate(spark: SparkSession, folder: str) -> DataFrame:
 def cast_failure_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: staged rows whose pos or qual text is not a number, per column.
 
-    The quarantined rows and the accepted staged rows are written apart under a
-    fresh folder; the quarantine is returned as written.
+    Those rows and the others are written apart under a fresh folder, whole; the bad
+    values are named from the quarantine as written.
     """
     spark = ensure_utc(spark)
     normalized = quality.normalize_tokens(_staged(spark, folder))
     out = fresh_dir(spark, "cast-quarantine")
-    failures = quality.number_failures(normalized)
-    failures.write.parquet(f"{out}/quarantine")
-    accepted = normalized.where(~F.coalesce(quality.has_number_failure(), F.lit(False)))
-    accepted.write.parquet(f"{out}/accepted")
-    return spark.read.schema(failures.schema).parquet(f"{out}/quarantine")
+    failed = F.coalesce(quality.has_number_failure(), F.lit(False))
+    routed = normalized.withColumn("quarantined", failed)
+    routed.write.partitionBy("quarantined").parquet(out)
+    return quality.number_failures(spark.read.schema(routed.schema).parquet(out).where("quarantined"))
 
 
 def delivery_row_counts(spark: SparkSession, folder: str) -> DataFrame:

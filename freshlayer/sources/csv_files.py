@@ -17,7 +17,7 @@ only whitespace is not a record.  The first record is the header.
 
 The parse yields one row per file (``kind='file'``) with the header and counts,
 one per data record (``kind='record'``) with the header's field count (``width``),
-the fields bound by lower-cased header name (first occurrence) and, on request,
+whether the whole file is ``clean``, the fields bound by lower-cased header name (first occurrence) and, on request,
 the raw fields in file order, and one per whitespace-only line (``kind='blank'``, ``record_no`` =
 the number of data records before it).
 Records of files that are not valid UTF-8 are not emitted, only their file row.
@@ -59,6 +59,7 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("short_records", T.LongType(), True),
     T.StructField("long_records", T.LongType(), True),
     T.StructField("blank_lines", T.LongType(), True),
+    T.StructField("clean", T.BooleanType(), True),
 ])
 _COLUMNS = [f.name for f in PARSED_SCHEMA.fields]
 
@@ -157,6 +158,8 @@ def parse_file(
                 "fields": fields if keep_fields else None,
                 "bound": [fields[i] if 0 <= i < n else None for i in bind],
             })
+    # Every record is as wide as the header, and no header name repeats.
+    clean = short + long_ == 0 and header is not None and len({h.lower() for h in header}) == width
     readable = header is not None and not any(map(_INVALID.search, header))
     yield {
         "path": path,
@@ -172,8 +175,11 @@ def parse_file(
         "short_records": short,
         "long_records": long_,
         "blank_lines": blanks,
+        "clean": clean,
     }
-    yield from out
+    for item in out:
+        item["clean"] = clean
+        yield item
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:

@@ -77,7 +77,7 @@ def test_missing_and_extra_columns_are_listed(parsed):
 
 
 def test_scan_keeps_quotes_newlines_and_nulls_tokens(parsed):
-    rows = quality.scan_records(parsed, quality.scannable())
+    rows = quality.scan_records(parsed, clean_only=True)
     quoted = rows.where("path = 'landing/a/quoted.csv'").first()
     assert quoted["info"] == 'a, "b"\nc'
     crlf = rows.where("path = 'landing/a/bom_crlf.csv'").collect()

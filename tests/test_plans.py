@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from freshlayer.plans import history, loads, runs
+from freshlayer.plans import history, landing, loads, runs
 from freshlayer.sources.layers import LayerStore
 from freshlayer.spec import RAW_COLUMNS, RAW_SCHEMA
 
@@ -65,3 +65,7 @@ def test_fold_reads_only_new_runs(spark, scratch):
     delta = store.raw_of_runs({"r2"})
     assert "PartitionFilters: [isnotnull(run" in plan(delta) and "r2" in plan(delta)
     assert delta.count() == 1
+
+
+def test_csv_scan_needs_no_shuffle(spark, data_dir):
+    assert "Exchange" not in plan(landing.csv_string_scan(spark, f"{data_dir}/sf0.01"))
