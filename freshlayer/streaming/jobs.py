@@ -9,9 +9,11 @@ restarts from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshlayer.session import ensure_utc, fresh_dir
 from freshlayer.sources import tables
+from freshlayer.sources.layers import LayerStore
 from freshlayer.streaming.ingest import LandingIngest
 from freshlayer.streaming.staged import StagedStream, rows_per_day, run_available
 
@@ -56,3 +58,16 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ingest = LandingIngest.on_tables(spark, folder, fresh_dir(spark, "ingest"))
     ingest.drain(tables.stream_table(spark, folder, "landed_files"))
     return ingest.final()
+
+
+def stream_ingest_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit rows of streaming every inbox delivery through the full pipeline once.
+
+    ``error`` names the gate that rejected the file, or is ``number`` where the history
+    held a bad number."""
+    spark = ensure_utc(spark)
+    root = fresh_dir(spark, "ingest-log")
+    LandingIngest.on_tables(spark, folder, root).drain(tables.stream_table(spark, folder, "inbox_files"))
+    gate = F.regexp_extract("error", r"^gate (\w+)", 1)
+    error = F.when(gate == "", "number").otherwise(gate)
+    return LayerStore(spark, root).logs().withColumn("error", F.when(F.col("error").isNotNull(), error))
