@@ -7,11 +7,13 @@
    sets' Jaccard similarity says, for short documents too.
 2. Documents with equal sets are one node.  Of the others, those that agree on all
    ``BAND`` bins of a band share a bucket.
-3. A bucket links each member with its centre only, so a bucket of n gives n - 1
+3. A bucket first links each member with its centre only, so a bucket of n gives n - 1
    candidates.  A second round compares members that are still apart with centres
-   that differ from band to band, which finds links between two members neither of
-   which is similar to the first centre.
-4. Candidates are confirmed by the exact intersection of their sets, and linked
+   that differ from band to band.
+4. Members of a bucket that are in different groups even then, such as texts on one
+   template, are compared through the rarest shingle that they share (see
+   ``_across_groups``), which misses no similar pair and skips most others.
+5. Candidates are confirmed by the exact intersection of their sets, and linked
    documents are joined into groups.
 
 Two sets of similarity 0.8 share none of the 42 buckets with a chance of 3 in a million.
@@ -131,6 +133,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
     )
 
 
+def _across_groups(sets: DataFrame, placed: DataFrame, threshold_pct: int) -> DataFrame:
+    """Pairs ``a, b`` of documents in different groups, among them all similar ones.
+
+    ``placed`` has each document's group (``doc_id``, ``component``).  Each set lists the
+    shingles that other groups hold too, the commonest first.  Of the shingles that two
+    sets share, the rarest has all others before it in both lists, so its rank is at least
+    their number in both.  Sets of sizes m and n are similar if they share t (m + n) /
+    (1 + t) shingles, hence only shingles of such a rank need to meet: what a whole family
+    of texts has in common ranks too high unless its members are similar.
+    """
+    t = threshold_pct
+    held = sets.join(placed, "doc_id").select(
+        "doc_id", "component", F.xxhash64("shingles").alias("own"), F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    common = held.groupBy("shingle").agg(
+        F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low <> high").select("shingle", "times")
+    ranked = held.join(common, "shingle").groupBy("doc_id", "component", "own", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle")), asc=False).alias("list")
+    ).select("doc_id", "component", "n", F.posexplode("list").alias("place", "at"))
+    # A set reaches others of up to so many shingles.
+    reach = F.expr(f"({100 + t} * (place + 1) - {t} * n) div {t}")
+    ranked = stored(
+        ranked.select("doc_id", "component", "n", F.col("at.shingle").alias("shingle"), reach.alias("reach")).where(f"100 * reach >= {t} * n"),
+        "shared-shingles",
+    )
+    # The smaller set of a pair reaches its own size; it meets groups first, then their members.
+    smaller = ranked.where("reach >= n").select(F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"), "shingle")
+    larger = ranked.select(F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"), "shingle")
+    others = larger.groupBy("shingle", "of_b").agg(F.max("reach_b").alias("farthest"), F.max("n_b").alias("largest"))
+    met = smaller.join(others, "shingle").where("of_a <> of_b and farthest >= n_a and largest >= n_a").drop("farthest", "largest")
+    return met.join(larger, ["shingle", "of_b"]).where("n_a <= n_b and reach_a >= n_b and reach_b >= n_a").select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold_pct: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``threshold_pct`` percent or more.
 
@@ -179,6 +215,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold_pct: int = 80) ->
     more = stored(_confirmed(rest, sets, threshold_pct), "similar-too")
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
+    # Members of buckets that still hold more than one group besides the centre, which has met them all.
+    near = members.select("doc_id", F.col("centre.doc_id").alias("centre")).where("doc_id <> centre").distinct().join(groups, F.col("doc_id") == F.col("node"), "left")
+    near = stored(near.select("doc_id", "centre", F.coalesce("component", "doc_id").alias("component")), "bucket-groups")
+    apart = near.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("centre")
+    placed = stored(near.join(apart, "centre", "left_semi").select("doc_id", "component").distinct(), "apart")
+    if not placed.isEmpty():
+        last = stored(_confirmed(_across_groups(sets, placed, threshold_pct), sets, threshold_pct), "similar-across-groups")
+        if not last.isEmpty():
+            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(last))
     component = F.coalesce("component", "doc_id")
     return known.join(groups, known.doc_id == groups.node, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),

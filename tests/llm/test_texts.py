@@ -115,6 +115,15 @@ def test_groups_of_near_duplicates(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_similar_pairs_within_a_family_of_less_similar_texts(spark):
+    """All texts share a template (77 % the same); each two share some words more (82 %)."""
+    template, rows = [f"t{i}" for i in range(300)], []
+    for doc in range(400):
+        rows.append((doc, " ".join(template + [f"p{doc // 2}-{i}" for i in range(12)] + [f"d{doc}-{i}" for i in range(33)])))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {doc: doc - doc % 2 for doc in range(400)}
+
+
 @pytest.mark.parametrize("n", [35, 3])
 def test_repeated_passages_go(docs, texts, nothing, n):
     windows, expected = Counter(), Counter()
