@@ -48,6 +48,8 @@ class Anchored:
         hashes, first = word_hashes(texts)
         k = min(ANCHOR_WORDS, n)
         grams, self.windows = runs(hashes, k), runs(hashes, n)
+        if not len(self.windows):  # without a window there is nothing to anchor
+            grams = grams[:0]
         if len(hashes) > int(_POSITION):
             raise ValueError("more than 268 million words in one batch of texts")
         least = (grams & ~_POSITION) | np.arange(len(grams), dtype=np.uint64)

@@ -9,13 +9,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from freshlayer.llm.line_index import CuckooFilter, LineIndex, remove_repeated_lines
 from freshlayer.llm.minhash_dedup import near_duplicates, without_near_duplicates
 from freshlayer.llm.neighbour_quality import fit_on, score_quality
 from freshlayer.llm.pair_index_bpe import encode_and_decode
-from freshlayer.llm.passage_dedup import remove_repeated_passages
+from freshlayer.llm.passage_dedup import Anchored, remove_repeated_passages
 from freshlayer.llm.sequence_packing import fullest, pack
 from freshlayer.llm.token_attribution import attribute, line_lengths, section_tokens
 from freshlayer.llm.word_tokens import load, read_tokenizer
@@ -139,6 +140,12 @@ def test_repeated_passages_go(docs, texts, nothing, n):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_a_short_text_alone_has_no_window():
+    for words in range(41):
+        found = Anchored(pa.array([" ".join(f"w{i}" for i in range(words))]), 35)
+        assert found.size.sum() == len(found.windows) == max(0, words - 34)
+
+
 def test_ids_equal_those_of_the_tokenizers_library(docs, texts, nothing):
     tokenizer, expected = load(read_tokenizer(None)), Counter()
     for doc, text in texts:
