@@ -163,6 +163,14 @@ class LineIndex:
             moves = moves.union(before.select(*KEY, F.lit(-1))).groupBy(*KEY).agg(F.sum("change").alias("change")).where("change <> 0")
         moves = moves.select(F.pmod("high", F.lit(self.shards)).cast("int").alias("shard"), "low", "change")
         old = self.filters if self.filters is not None else self.spark.createDataFrame([], "shard int, filter binary")
+        if before is not None:
+            # Which of several filters holds a key is not certain, so none can forget it safely: such shards start anew.
+            several = old.groupBy("shard").count().where("count > 1")
+            anew = [r.shard for r in moves.where("change < 0").join(several, "shard").select("shard").distinct().collect()]
+            if anew:
+                kept = after.select(F.pmod("high", F.lit(self.shards)).cast("int").alias("shard"), "low", F.lit(1).alias("change"))
+                moves = moves.where(~F.col("shard").isin(anew)).union(kept.where(F.col("shard").isin(anew)))
+                old = old.where(~F.col("shard").isin(anew))
 
         def change(key, moved: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
             keys, by = moved["low"].to_numpy(np.int64), moved["change"].to_numpy()

@@ -86,6 +86,18 @@ def test_deleting_documents_undoes_their_insertion(spark, docs, texts):
     assert index.clean(docs).agg({"n_dropped": "sum"}).first()[0] == 0
 
 
+def test_deleting_many_lines_keeps_those_of_an_earlier_filter(spark):
+    def pair(first: int, name: str, lines: int):
+        text = "\n".join(f"a long line that both of these documents hold, {name} {i}" for i in range(lines))
+        return spark.createDataFrame([(first, text), (first + 1, text)], "doc_id long, text string")
+
+    index, few, many = LineIndex(spark, min_docs=2, shards=1), pair(0, "few", 20), pair(2, "many", 60_000)
+    index.insert(few)
+    index.insert(many)
+    index.delete(many)
+    assert {r.doc_id: r.n_dropped for r in index.clean(few).collect()} == {0: 20, 1: 0}
+
+
 def test_cuckoo_filter_never_loses_a_key():
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 3000)
     held = CuckooFilter.sized(len(keys))
