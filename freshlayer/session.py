@@ -8,8 +8,10 @@ session without that setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,29 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_SENT_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application.
+
+    Functions that run inside tasks are looked up there by name, so the Python workers
+    must be able to import them, wherever Spark was started.  Nothing is sent if the
+    package itself came from an archive: then ``--py-files`` has brought it already.
+    """
+    context, package = spark.sparkContext, os.path.dirname(os.path.abspath(__file__))
+    if context.applicationId in _SENT_TO or not os.path.isdir(package):
+        return
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="freshlayer-")), "freshlayer.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(package):
+            for name in sorted(n for n in names if n.endswith(".py")):
+                path = os.path.join(folder, name)
+                out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    _SENT_TO.add(context.applicationId)
+
+
 def _is_local(spark: SparkSession) -> bool:
     try:
         return spark.sparkContext.master.startswith("local")
