@@ -17,10 +17,12 @@ from freshlayer.llm.neighbour_quality import fit_on, score_quality
 from freshlayer.llm.pair_index_bpe import encode_and_decode
 from freshlayer.llm.passage_dedup import remove_repeated_passages
 from freshlayer.llm.sequence_packing import pack
+from freshlayer.llm.source_mixing import queue, shares
 from freshlayer.llm.storage import read_table, stored
 from freshlayer.llm.token_attribution import line_lengths, section_tokens
 from freshlayer.llm.vector_dedup import near_duplicate_vectors
 from freshlayer.llm.warc_archive import read_archives, resolved, write_archives
+from freshlayer.llm.whitening import fit, whole_numbers
 from freshlayer.session import fresh_dir
 
 
@@ -93,3 +95,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products with every hundredth embedding, among all others."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return search(stored(build_index(vectors), "impact-index"), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the 16 widest principal axes, in standard deviations from the mean."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole_numbers("embedding").alias("x"))
+    vectors = stored(vectors.where("x is not null"), "whole-vectors")
+    learnt = fit(vectors, components=16)
+    if learnt is None or not len(learnt.roots):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(r / learnt.total)) for r in learnt.roots])
+    rows = learnt.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(learnt.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "axis").alias("explained"), F.lit(learnt.error).alias("identity_error"),
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mixture of half as many words again as there are.
+
+    Sources weigh 5, 2 and 1 in turn; none gives its words more than twice."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    return shares(queue(docs, weights=(5, 2, 1), share=1.5, most_copies=2))

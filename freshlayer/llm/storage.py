@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from freshlayer.session import fresh_dir
+from freshlayer.session import fresh_dir, ship_package
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder``: one Parquet file or a folder of part files."""
+    """Table ``name`` of ``folder``: one Parquet file or a folder of part files.
+
+    The operators' functions run in the executors, so they are sent this package as well."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
