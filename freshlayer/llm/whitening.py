@@ -31,19 +31,26 @@ FAN_IN = 8
 SPECTRUM = "part long, width int, roots binary, vectors binary"
 
 
-def secular_roots(poles: np.ndarray, weights: np.ndarray, steps: int = 8) -> tuple[np.ndarray, np.ndarray]:
+def secular_roots(poles: np.ndarray, weights: np.ndarray, steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """The roots of ``1 + sum(weights / (poles - x))`` and the table ``poles[j] - root[i]``.
 
     ``poles`` rise strictly and ``weights`` are positive, so a root lies above each pole.
-    Roots are kept as distances from their pole: next to it, the difference keeps its digits.
-    The poles on each side of a root are replaced by one, which gives its next guess.
+    A root is kept as its distance from the nearer of the poles around it: next to a pole,
+    the difference keeps its digits.  The poles on each side of a root are replaced by one,
+    which gives its next guess.
     """
     n = len(poles)
+    own, after = np.diag_indices(n), (np.arange(1, n), np.arange(n - 1))
+    width = np.append(np.diff(poles), weights.sum() * (1 + 64 * EPS))
     gaps = poles[:, None] - poles  # from the pole of root i to pole j, in row j
-    low, high = np.zeros(n), np.append(np.diff(poles), weights.sum() * (1 + 64 * EPS))
-    at = high / 2
+    early = 1 + (weights[:, None] / (gaps - width / 2)).sum(axis=0) < 0  # the root lies in the upper half
+    early[-1] = False  # no pole lies above the last root
+    nearest = np.arange(n) + early
+    gaps = poles[:, None] - poles[nearest]
+    low, high = np.where(early, -width / 2, 0.0), np.where(early, 0.0, width / 2)
+    high[-1] = width[-1]
+    at = (low + high) / 2
     below = np.tri(n).T  # 1 for the poles up to the root's own
-    own, after = np.diag_indices(n), (np.arange(1, n), np.arange(n - 1))
     for _ in range(steps):
         apart = gaps - at
         parts = weights[:, None] / apart
@@ -57,15 +64,14 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray, steps: int = 8) -> tup
         rest = value - left * near - right * far
         a, b = rest * (near + far) + p + q, near * far * value
         root = np.sqrt(np.maximum(a * a - 4 * b * rest, 0))
-        step = np.where(a > 0, 2 * b / (a + root), (a - root) / np.where(rest == 0, np.inf, 2 * rest))
-        step[-1] = near[-1] + p[-1] / rest[-1] if rest[-1] > 0 else np.nan  # no pole lies above the last root
+        step = np.where(a > 0, 2 * b / np.where(a > 0, a + root, 1), (a - root) / np.where(rest == 0, np.inf, 2 * rest))
+        step[-1] = near[-1] + p[-1] / rest[-1] if rest[-1] > 0 else np.inf
         new = at + step
-        settled = np.abs(new - at) <= 1e-8 * at  # the next guess is then right to the last digits
-        new = np.where(settled | (new > low) & (new < high), new, (low + high) / 2)
-        at = new
+        settled = np.abs(step) <= 1e-8 * np.abs(at)  # the next guess is then right to the last digits
+        at = np.where(settled | (new > low) & (new < high), new, (low + high) / 2)
         if settled.all():
             break
-    return poles + at, gaps - at
+    return poles[nearest] + at, gaps - at
 
 
 def add_rank_one(roots: np.ndarray, vectors: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +198,8 @@ def fit(x: DataFrame, components: int = 16) -> Whitening | None:
 
     basis = _basis(x, learnt.centred, width)
     products = _sums(x, lambda rows: (y := learnt.centred(rows) @ basis).T @ y, width).reshape(width, width) / learnt.n
+    if not np.isfinite(products).all():
+        raise ArithmeticError("the spectrum of the vectors is not finite")
     roots, turn = np.linalg.eigh(products)
     keep = [i for i in range(width - 1, -1, -1) if roots[i] > 64 * EPS * width * roots[-1] and roots[i] > 0][:components]
     learnt.axes, learnt.roots, learnt.total = basis @ turn[:, keep], roots[keep], float(np.trace(products))

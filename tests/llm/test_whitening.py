@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from freshlayer.llm.whitening import add_rank_one, fit, whole_numbers
+from freshlayer.llm.whitening import add_rank_one, fit, secular_roots, whole_numbers
 
 SCHEMA = "vec_id long, embedding array<float>, n string"
 
@@ -27,6 +27,19 @@ def test_updates_keep_the_spectrum(width, rank):
     assert np.allclose(vectors * roots @ vectors.T, rows.T @ rows, atol=1e-9 * roots[-1])
 
 
+def test_roots_beside_poles():
+    """Tiny weights and gaps put roots next to the pole below or above them."""
+    rng = np.random.default_rng(8)
+    with np.errstate(divide="raise", invalid="raise"):
+        for _ in range(300):
+            poles = np.sort(rng.random(12)) + np.arange(12) * 10.0 ** rng.integers(-6, 3)
+            weights = 10.0 ** rng.integers(-20, 3, 12)
+            roots, apart = secular_roots(poles, weights)
+            assert (np.triu(apart) <= 0).all() and (np.tril(apart, -1) >= 0).all() and (apart != 0).all()
+            direct = np.linalg.eigvalsh(np.diag(poles) + np.sqrt(np.outer(weights, weights)))
+            assert np.allclose(roots, direct, rtol=1e-12, atol=1e-12 * roots[-1])
+
+
 def test_equals_a_direct_decomposition(spark):
     rng = np.random.default_rng(3)
     given = rng.standard_normal((300, 6)) * [1, 2, 3, 4, 5, 6]
