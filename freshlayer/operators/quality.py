@@ -113,9 +113,9 @@ def delivery_verdicts(normalized: DataFrame, key=KEY) -> DataFrame:
     return out.select("delivery", "rows", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def as_raw_rows(normalized: DataFrame, load_time: Column) -> DataFrame:
-    """Staged rows in RAW's layout with ``fecha_copia`` set to ``load_time``."""
-    return normalized.withColumn("fecha_copia", load_time).select(*RAW_COLUMNS)
+def as_raw_rows(normalized: DataFrame, load_time: Column, *more: str) -> DataFrame:
+    """Staged rows in RAW's layout with ``fecha_copia`` set to ``load_time``, and columns ``more``."""
+    return normalized.withColumn("fecha_copia", load_time).select(*RAW_COLUMNS, *more)
 
 
 # -------------------------------------------------------------- parsed files

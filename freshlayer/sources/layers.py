@@ -182,12 +182,13 @@ class LayerStore:
         notices that a run it had covered has changed.
         """
         run = run_name(run_id if isinstance(run_id, Column) else F.lit(run_id))
+        rows = batch.select(*RAW_COLUMNS, run.alias("run"))
         held = self.fs.partition_values(self.path("raw"), 2, "run")
         if held:
-            runs = sorted({(_REPEATED.fullmatch(n) or [n, n])[1] for n in held})
-            again = F.concat(run, F.lit(f"~load-{newest_loads(held)[1] + 1}"))
-            run = F.when(run.isin(runs), again).otherwise(run)
-        self._append("raw", batch.select(*RAW_COLUMNS, run.alias("run")), F.col("run"), load_day("fecha_copia"))
+            known = self.spark.createDataFrame(sorted({((_REPEATED.fullmatch(n) or [n, n])[1], True) for n in held}), "run string, held boolean")
+            again = F.concat("run", F.lit(f"~load-{newest_loads(held)[1] + 1}"))
+            rows = rows.join(known, "run", "left").withColumn("run", F.when(F.col("held"), again).otherwise(F.col("run")))
+        self._append("raw", rows.select(*RAW_COLUMNS, "run"), F.col("run"), load_day("fecha_copia"))
 
     def _raw_loads(self) -> DataFrame | None:
         """Appended RAW rows with their ``run``, without loads that a later one replaced."""
@@ -233,8 +234,10 @@ class LayerStore:
         """
         return self.fs.partition_values(self.path("logs"), 2, "run")
 
-    def append_archive(self, files: DataFrame, run_id: str) -> None:
-        """Keep delivered bytes: rows of ``path, archive_key, day, length, content``."""
+    def append_archive(self, files: DataFrame, run_id: str | Column) -> None:
+        """Keep delivered bytes: rows of ``path, archive_key, day, length, content``.
+
+        ``run_id`` is a name or a column naming each file's run."""
         self._append(
             "archive",
             files.select("path", "archive_key", "length", "content", "day"),
