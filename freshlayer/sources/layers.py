@@ -91,6 +91,12 @@ def run_name(run_id: str | Column) -> str | Column:
     return f"{run_id[:30]}-{hashlib.sha256(run_id.encode()).hexdigest()[:40]}"
 
 
+def run_of_load(name: str) -> str:
+    """The name of the run that a load belongs to, whether it is its first load or a repeated one."""
+    found = _REPEATED.fullmatch(name)
+    return found[1] if found else name
+
+
 def newest_loads(names: set[str]) -> tuple[set[str], int]:
     """Of each run's loads the newest, and the highest load number so far (the first is 1)."""
     loads: dict[str, tuple[int, str]] = {}
@@ -185,7 +191,7 @@ class LayerStore:
         rows = batch.select(*RAW_COLUMNS, run.alias("run"))
         held = self.fs.partition_values(self.path("raw"), 2, "run")
         if held:
-            known = self.spark.createDataFrame(sorted({((_REPEATED.fullmatch(n) or [n, n])[1], True) for n in held}), "run string, held boolean")
+            known = self.spark.createDataFrame(sorted({(run_of_load(n), True) for n in held}), "run string, held boolean")
             again = F.concat("run", F.lit(f"~load-{newest_loads(held)[1] + 1}"))
             rows = rows.join(known, "run", "left").withColumn("run", F.when(F.col("held"), again).otherwise(F.col("run")))
         self._append("raw", rows.select(*RAW_COLUMNS, "run"), F.col("run"), load_day("fecha_copia"))
