@@ -145,3 +145,32 @@ def unlogged_growth(log: DataFrame) -> DataFrame:
         F.when(F.col("last_total").isNotNull(), F.col("logged")).alias("logged"),
         (F.col("raw_total") - F.col("last_total") - F.col("logged")).alias("unlogged"),
     )
+
+
+def delivering_runs(rows: DataFrame, log: DataFrame, version: str = "fecha_copia", minutes: int = 60) -> DataFrame:
+    """``rows`` with the run that delivered each: ``candidates, ingestion_id, archivo, logged_at``.
+
+    A run stamps its rows first and is logged when it ends, at most ``minutes`` later.  So a
+    log row fits a load if it follows its time, cut to whole seconds, within that span and
+    counts rows; the earliest wins, and ``candidates`` tells how many runs fit.  A row of no
+    logged load has 0 candidates and NULL for the run.
+
+    Loads are looked up, not rows, and they meet only the runs of their own and the next
+    hours.  A load second and an hour's runs are few, however many rows a load has.
+    """
+    hour = lambda c: F.floor(F.unix_seconds(c) / 3600)
+    load = F.date_trunc("second", version)
+    hours = F.sequence(hour(F.col("load")), hour(F.col("load") + F.make_interval(mins=F.lit(minutes))))
+    loads = rows.select(load.alias("load")).where("load is not null").distinct().withColumn("hour", F.explode(hours))
+    runs = log.where("filas_raw > 0").select("fecha_proceso", "ingestion_id", "archivo").distinct()
+    near = loads.join(runs.withColumn("hour", hour(F.col("fecha_proceso"))), "hour")
+    fits = F.col("fecha_proceso").between(F.col("load"), F.col("load") + F.make_interval(mins=F.lit(minutes)))
+    found = near.where(fits).groupBy("load").agg(
+        F.count_distinct("ingestion_id").alias("candidates"),
+        F.min(F.struct("fecha_proceso", "ingestion_id", "archivo")).alias("run"),
+    )
+    known = [c for c in rows.columns if c not in ("ingestion_id", "archivo")]
+    return rows.select(*known).join(found, load == found.load, "left").select(
+        *known, F.coalesce("candidates", F.lit(0)).alias("candidates"), "run.ingestion_id", "run.archivo",
+        F.col("run.fecha_proceso").alias("logged_at"),
+    )

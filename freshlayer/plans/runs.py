@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freshlayer.operators import runlog
+from freshlayer.plans.history import LATEST_PER_KEY_SQL, latest_typed
 from freshlayer.session import ensure_utc
 from freshlayer.sources import tables
+from freshlayer.spec import KEY, VERSION
 
 RECENT_RUNS_SQL = """
 SELECT fecha_proceso, ingestion_id, filas_raw, total_filas_tabla_unificado,
@@ -84,6 +86,21 @@ FROM d JOIN logged USING (before)
 """
 
 
+DELIVERING_RUN_SQL = f"""
+WITH f AS (SELECT id, muestra, resultado, fecha_copia, date_trunc('second', fecha_copia) AS load FROM ({LATEST_PER_KEY_SQL})),
+m AS (
+  SELECT l.load, count(DISTINCT r.ingestion_id) AS candidates,
+         min({{'at': r.fecha_proceso, 'id': r.ingestion_id, 'file': r.archivo}}) AS run
+  FROM (SELECT DISTINCT load FROM f) l
+  JOIN run_log r ON r.filas_raw > 0 AND r.fecha_proceso BETWEEN l.load AND l.load + INTERVAL 60 MINUTE
+  GROUP BY l.load
+)
+SELECT f.id, muestra, resultado, fecha_copia, coalesce(candidates, 0) AS candidates,
+       m.run.id AS ingestion_id, m.run.file AS archivo, m.run.at AS logged_at
+FROM f LEFT JOIN m USING (load)
+"""
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return tables.run_log(ensure_utc(spark), folder)
 
@@ -116,3 +133,12 @@ def run_incidents(spark: SparkSession, folder: str) -> DataFrame:
 def unlogged_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that came to the history or left it between runs without being logged."""
     return runlog.unlogged_growth(_log(spark, folder))
+
+
+def delivering_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key of the final table with the run that delivered its row, as the log tells it.
+
+    The table's own lineage columns name the last run that merged it instead."""
+    log = _log(spark, folder)
+    final = latest_typed(tables.raw_history(spark, folder)).select(*KEY, VERSION)
+    return runlog.delivering_runs(final, log)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from freshlayer.functions.text import load_day
 from freshlayer.operators import sketches
+from freshlayer.operators.counters import LoadCounters
 from freshlayer.operators.typing import strict_type_cast
-from freshlayer.session import ensure_utc, shared_dir
+from freshlayer.session import ensure_utc, fresh_dir, shared_dir
 from freshlayer.sources import tables
 from freshlayer.spec import KEY, RAW_COLUMNS
 
@@ -54,3 +55,12 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     spark = ensure_utc(spark)
     shared_dir(spark)
     return sketches.heavy_hitters(_raw(spark, folder), KEY, HOT_SHARE, HOT_ERROR)
+
+
+def history_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: loads, rows and distinct keys, of the week, the year that ends with it and all time.
+
+    A summary is written for each load; the report reads these alone."""
+    counters = LoadCounters(ensure_utc(spark), fresh_dir(spark, "counters"))
+    counters.add(_raw(spark, folder), "history")
+    return counters.by_week()

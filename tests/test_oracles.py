@@ -48,6 +48,7 @@ CASES = {
     "column_profile": (history.column_profile, history.COLUMN_PROFILE_SQL),
     "key_spelling_variants": (history.key_spelling_variants, history.KEY_SPELLING_VARIANTS_SQL),
     "origin_spelling_variants": (history.origin_spelling_variants, history.ORIGIN_SPELLING_VARIANTS_SQL),
+    "delivering_run": (runs.delivering_run, runs.DELIVERING_RUN_SQL),
     "recent_runs": (runs.recent_runs, runs.RECENT_RUNS_SQL),
     "run_status_summary": (runs.run_status_summary, runs.RUN_STATUS_SUMMARY_SQL),
     "failed_runs": (runs.failed_runs, runs.FAILED_RUNS_SQL),
