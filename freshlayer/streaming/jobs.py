@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshlayer.plans.history import latest_typed
 from freshlayer.session import ensure_utc, fresh_dir
 from freshlayer.sources import tables
 from freshlayer.sources.layers import LayerStore
 from freshlayer.streaming.ingest import LandingIngest
+from freshlayer.streaming.key_changes import KeyChanges
 from freshlayer.streaming.staged import StagedStream, rows_per_day, run_available
 
 
@@ -71,3 +73,12 @@ def stream_ingest_run_log(spark: SparkSession, folder: str) -> DataFrame:
     gate = F.regexp_extract("error", r"^gate (\w+)", 1)
     error = F.when(gate == "", "number").otherwise(gate)
     return LayerStore(spark, root).logs().withColumn("error", F.when(F.col("error").isNotNull(), error))
+
+
+def stream_key_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each weekly delivery inserted or updated, starting from the history's newest rows."""
+    spark = ensure_utc(spark)
+    feed = KeyChanges(spark, fresh_dir(spark, "key-changes"))
+    feed.start_from(latest_typed(tables.raw_history(spark, folder)))
+    feed.drain(tables.stream_table(spark, folder, "weekly_rows"))
+    return feed.changes()

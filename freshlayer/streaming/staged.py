@@ -53,10 +53,13 @@ def kept_batches(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFra
     return run
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> None:
     """Process everything the stream has now, batch by batch, then stop."""
     query = (
         stream.writeStream.foreachBatch(kept_batches(handler))
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
