@@ -55,7 +55,7 @@ def build_index(vectors: DataFrame, scale: int = 1024, shard_size: int = 4096) -
 
 
 def search_shard(shard: dict, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids and scores of each query's ``k`` best vectors of the shard, its own id left out."""
+    """Places of queries, vector ids and scores of each query's ``k`` best vectors of the shard, its own id left out."""
     ids, starts = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["starts"], np.int64)
     vector, place = np.frombuffer(shard["vectors"], np.int32), np.frombuffer(shard["places"], np.int32)
     values = np.frombuffer(shard["values"])
@@ -87,7 +87,7 @@ def search_shard(shard: dict, query_ids: np.ndarray, queries: np.ndarray, k: int
     order = np.lexsort((ids[v], -scores, q))
     q, v, scores = q[order], v[order], scores[order]
     best = np.arange(len(q)) - np.searchsorted(q, q) < k
-    return query_ids[q[best]], ids[v[best]], scores[best].astype(np.int64)
+    return q[best], ids[v[best]], scores[best].astype(np.int64)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, block_size: int = 1024) -> DataFrame:
@@ -97,12 +97,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
     ``queries`` has ``vec_id`` and ``embedding``.  Components are ``floor(scale * x)``;
     scores are exact below 2^53.  A query's own id is no match of it.  Vectors without an
     id, and those that are null, empty or hold null or non-finite components, take no
-    part.  Queries meet the shards in blocks of about ``block_size``.
+    part.  A query that occurs twice is answered once; different queries that share an id
+    are each answered, under that id.  Indexed rows that repeat an id each count.  Queries meet the shards in blocks of about ``block_size``.
     """
-    queries = stored(queries.select("vec_id", "embedding").where("vec_id is not null"), "queries")
+    queries = queries.select("vec_id", "embedding").where("vec_id is not null").distinct()
+    queries = stored(queries.withColumn("query", F.monotonically_increasing_id()), "queries")
     blocks = max(1, -(-queries.count() // block_size))
-    gathered = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+    gathered = queries.groupBy(F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block")).agg(
+        F.collect_list(F.struct("query", "embedding", "vec_id")).alias("queries")
     )
     pairs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(gathered, "block")
     names = [f.split()[0] for f in SHARD.split(", ")]
@@ -111,11 +113,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
         for batch in batches:
             for row in range(len(batch)):
                 held = batch.column("queries").slice(row, 1).flatten()
-                ids, rows = whole_vectors(pa.RecordBatch.from_arrays([held.field(0), held.field(1)], ["vec_id", "embedding"]), scale)
+                numbers, rows = whole_vectors(pa.RecordBatch.from_arrays([held.field(0), held.field(1)], ["query", "embedding"]), scale)
+                known = dict(zip(held.field(0).to_pylist(), held.field(2).to_pylist()))
+                ids = np.array([known[n] for n in numbers.tolist()], np.int64)
                 shard = {n: batch.column(n)[row].as_py() for n in names}
-                found = search_shard(shard, ids, rows, k)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["query_id", "vec_id", "score"])
+                place, found, scores = search_shard(shard, ids, rows, k)
+                columns = (numbers[place], ids[place], found, scores)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query", "query_id", "vec_id", "score"])
 
-    best = pairs.select(*names, "queries").mapInArrow(find, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = pairs.select(*names, "queries").mapInArrow(find, "query long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

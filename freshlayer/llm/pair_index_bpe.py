@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from freshlayer.llm.storage import without
-from freshlayer.llm.word_tokens import PUNCTUATION, load, read_tokenizer, split_texts
+from freshlayer.llm.word_tokens import CHARACTERS_A_WORD, PUNCTUATION, load, read_tokenizer, split_texts
 
 
 def _byte_characters() -> list[str]:
@@ -131,7 +131,8 @@ class PairMerges:
 
 
 class PairIndexTokenizer:
-    """Ids and, if asked for, decoded texts of words; up to ``capacity`` words are kept.
+    """Ids and, if asked for, decoded texts of words; up to ``capacity`` words are kept,
+    and ``CHARACTERS_A_WORD`` characters for each: without spaces, a whole sentence is a word.
 
     ``ids`` has each word's ids as little-endian unsigned 32-bit integers, ``decoded``
     the tokens' texts, a space behind each.  Rare characters are normalised and split
@@ -148,6 +149,7 @@ class PairIndexTokenizer:
         self.to_bytes = {ord(c): b for b, c in enumerate(BYTE_CHARACTERS)}
         self.ids: dict[str, bytes] = {"": b""}
         self.decoded: dict[str, bytes] = {"": b""}
+        self.characters = 0
 
     def decode(self, ids: list[int]) -> bytes:
         """The tokens' texts in UTF-8, a space between two."""
@@ -157,9 +159,11 @@ class PairIndexTokenizer:
         """Encode the words not known yet: most are letters with punctuation behind, and
         each run of letters and each punctuation is encoded once."""
         new = [w for w in words if w not in self.ids]
-        if len(self.ids) + len(new) > self.capacity:
+        self.characters += sum(map(len, new))
+        if len(self.ids) + len(new) > self.capacity or self.characters > self.capacity * CHARACTERS_A_WORD:
             self.ids, self.decoded = {"": b""}, {"": b""}
             new = [w for w in words if w]
+            self.characters = sum(map(len, new))
         stems = [w.rstrip(PUNCTUATION) for w in new]
         plain = [(w, s.lower(), w[len(s) :]) for w, s in zip(new, stems) if LETTERS.match(s)]
         odd = {w for w, s in zip(new, stems) if not LETTERS.match(s)} | {tail for _, _, tail in plain}

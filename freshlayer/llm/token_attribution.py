@@ -1,8 +1,8 @@
 """Token counts of the sections of documents.
 
 Counting the tokens of each section apart would tokenise text that the model never
-sees that way.  Here every document is encoded once, as a whole; the character spans
-of its tokens are then joined with those of its sections, and a token that crosses a
+sees that way.  Here every document has the tokens of its whole text, each distinct word
+being encoded once (see ``word_tokens``); the character spans of its tokens are then joined with those of its sections, and a token that crosses a
 section's edge is allocated by a stated rule:
 
 * ``"begin"``: to the section that holds its first character;
@@ -52,7 +52,7 @@ def section_tokens(docs: DataFrame, sections: str, rule: str = "begin", tokenize
 
     ``sections`` names a column of ``docs`` with an array of sections' lengths in
     characters, from the text's beginning on, without gaps (null: the text is one
-    section).  Characters behind the last one belong to a section of their own, so the
+    section; a null or negative length counts as 0).  Characters behind the last one belong to a section of their own, so the
     counts of a document always add up to its tokens.  A null text is empty and has one
     empty section.  Repeated rows give repeated results.  ``tokenizer``: a file of the
     tokenizers library, one that drops white space; by default ``word_bpe_49k.json`` in
@@ -91,7 +91,8 @@ def section_tokens(docs: DataFrame, sections: str, rule: str = "begin", tokenize
                     "begin": span[:, 0].copy(), "end": span[:, 1].copy(), "n_tokens": pa.array(np.concatenate(counts), pa.int64()),
                 })
 
-    return docs.select("doc_id", "text", F.col(sections).cast("array<int>")).mapInArrow(
+    lengths = F.transform(F.col(sections).cast("array<int>"), lambda n: F.greatest(n, F.lit(0)))  # skips null
+    return docs.select("doc_id", "text", lengths).mapInArrow(
         count, "doc_id long, section int, begin long, end long, n_tokens long"
     )
 

@@ -183,7 +183,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tile_siz
     ``kept`` (whether it is that one).  Vectors that are null, empty, zero or hold null or
     non-finite components, and those without a label, link with nothing; neither do
     vectors of different length.  Rows without an id link with nothing and have no
-    component.  Rows that share an id and a vector count as copies of each other.
+    component.  Rows that share an id and a vector count as copies of each other; vectors
+    that only share an id are linked if they are alike, as any others.
     """
     value = F.col("embedding").cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(value, lambda x: x != 0)
@@ -195,18 +196,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tile_siz
     key = ["high", "low"]
     distinct = stored(
         keyed.where("sound").groupBy(*key).agg(
-            F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("label").alias("label"), F.first("vector").alias("vector")
-        ),
+            F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.first("label").alias("label"), F.first("vector").alias("vector")
+        ).withColumn("id", F.monotonically_increasing_id()),  # rows of one id may have several vectors
         "distinct-vectors",
     )
     width = distinct.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     axes = principal_axes(distinct, width["width"]) if width else np.eye(1)
     links = stored(_links(stored(_tiles(distinct, axes, tile_size), "tiles"), axes, threshold), "vector-links")
     groups = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    known = distinct.select(*key, "id", "weight").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    known = distinct.select(*key, "id", "vec_id", "weight").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
     known = known.join(groups, known.id == groups.node, "left").select(
-        *key, (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component")
+        *key, "vec_id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("group")
     )
+    least = known.groupBy("group").agg(F.min("vec_id").alias("component"))
+    known = known.join(least, "group").select(*key, "n_links", "component")
     found = keyed.select("vec_id", "sound", *[F.when(F.col("sound"), F.col(k)).alias(k) for k in key]).join(known, key, "left")
     component = F.coalesce("component", "vec_id")
     return found.select(

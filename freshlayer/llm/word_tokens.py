@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 PUNCTUATION = string.punctuation
+# What is kept of words may take as much memory as if each had so many characters.
+CHARACTERS_A_WORD = 12
 
 
 def read_tokenizer(path: str | None) -> str:
@@ -40,12 +42,14 @@ class WordTokens:
 
     ``ids`` has each word's ids as little-endian unsigned 32-bit integers, ``spans``
     a begin and an end in the word for each of them (32-bit).  Both hold up to
-    ``capacity`` words, then start anew."""
+    ``capacity`` words and ``CHARACTERS_A_WORD`` characters for each, then start anew: where text
+    has no spaces, a whole sentence is a word."""
 
     def __init__(self, description: str, spans: bool = False, capacity: int = 1_200_000):
         self.tokenizer, self.capacity, self.with_spans = load(description), capacity, spans
         self.ids: dict[str, bytes] = {"": b""}
         self.spans: dict[str, bytes] = {"": b""}
+        self.characters = 0
         suffix = json.loads(description)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -60,9 +64,11 @@ class WordTokens:
         Most are letters with punctuation behind: the letters are encoded ``together``
         with other such words, and the punctuation once for all words."""
         new = [w for w in words if w not in self.ids]
-        if len(self.ids) + len(new) > self.capacity:
+        self.characters += sum(map(len, new))
+        if len(self.ids) + len(new) > self.capacity or self.characters > self.capacity * CHARACTERS_A_WORD:
             self.ids, self.spans = {"": b""}, {"": b""}
             new = [w for w in words if w]
+            self.characters = sum(map(len, new))
         stems = [w.rstrip(PUNCTUATION) for w in new]
         letters = list({s for s in stems if s.isalpha() and s not in self.ids})
         self._encode([letters[i : i + together] for i in range(0, len(letters), together)])
