@@ -12,6 +12,7 @@ replaces its own RAW, LOGS and archive partitions instead of adding to them.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -30,6 +31,8 @@ from freshlayer.sources.csv_files import parse_landed
 from freshlayer.sources.layers import LayerStore
 from freshlayer.spec import INT_COLUMNS, LOG_COLUMNS, SOURCE_COLUMNS, STATUS_ERROR, STATUS_SUCCESS, VARIANT_CALLS
 
+_log = logging.getLogger(__name__)
+
 BIND_NAMES = list(SOURCE_COLUMNS) + ["fecha_copia"]
 # Location prefix written before the archive key in the run log's ``ruta_gcs``.
 DEFAULT_ARCHIVE_PREFIX = "archive://"
@@ -156,6 +159,7 @@ class Pipeline:
         """Gate a staged batch and append it to RAW stamped with ``run_time``."""
         normalized, rows = self.gate_staged(batch)
         self.store.append_raw(quality.as_raw_rows(normalized, at(run_time)), run_id)
+        _log.info("%s: %d rows appended to RAW", run_id, rows)
         return rows
 
     # ------------------------------------------------------------ INT merge
@@ -211,6 +215,7 @@ class Pipeline:
         self.store.replace("final", final.observe(seen, F.count(F.lit(1)).alias("rows")), run_id)
         final_rows = int(seen.get["rows"])
         raw_rows = self.store.raw().count()
+        _log.info("%s: FINAL has %d rows, RAW %d more", run_id, final_rows, raw_rows - final_rows)
         return final_rows, raw_rows - final_rows
 
     # ------------------------------------------------------------- run log

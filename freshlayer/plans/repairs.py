@@ -47,7 +47,7 @@ def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.raw_history(spark, folder)
     out = fresh_dir(spark, "rollback")
     load = reports.largest_load(raw)
-    kept = scan_layer(spark, f"{out}/raw", RAW_SCHEMA, seed=raw.where(~F.col("fecha_copia").eqNullSafe(load)))
+    kept = scan_layer(spark, f"{out}/raw", RAW_SCHEMA, seed=raw.where(F.coalesce(F.col("fecha_copia") != load, F.lit(True))))
     final = scan_layer(spark, f"{out}/final", TYPED_RAW_SCHEMA, seed=latest_typed(kept))
     return reports.rollback_effects(raw.where(F.col("fecha_copia") == load), load, final)
 
