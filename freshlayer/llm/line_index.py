@@ -9,8 +9,9 @@ Documents can be added and taken out again at any time:
   fall below it, and a cuckoo filter can forget a key, so taking a document out
   undoes what adding it did.
 
-To clean documents, each task first asks the filters about its lines.  Few lines are
-repeated, so only few are looked up in the exact table, which settles the filters'
+To clean documents, lines are first looked up in the filters: in the task that reads
+them while all filters together are small, else where the filters of their shard are.
+Few lines are repeated, so only few go on to the exact table, which settles the filters'
 false alarms and knows the document that keeps the line.
 
 A line's key is the line without white space around it (ASCII) and with A-Z in lower
@@ -28,11 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshlayer.llm.shards import screened
 from freshlayer.llm.storage import fresh_name, stored, with_counts, without
 from freshlayer.session import fresh_dir
 
 WHITE_SPACE = b" \t\n\v\f\r"
 KEY = ["high", "low"]
+SHARD_KEYS = 1 << 20  # keys that the filters of a shard hold on average, at most
 
 
 def line_key(line: bytes, min_chars: int) -> tuple[int, int] | None:
@@ -123,9 +126,9 @@ def changed_filters(filters: list[bytes], added: np.ndarray, removed: np.ndarray
 class LineIndex:
     """Lines held by at least ``min_docs`` documents, among lines of ``min_chars`` or more.
 
-    ``shards`` is the number of filters the keys are spread over.  Filters of up to
-    ``most_filter_bytes`` in all are sent to every task; beyond that, every line is
-    looked up in the exact table, with the same result.
+    The keys are spread over ``shards`` at first, and over more as they grow in number.
+    Filters of up to ``most_filter_bytes`` in all are sent to every task; beyond that,
+    lines are sent to the filters of their shard, with the same result.
     """
 
     def __init__(self, spark: SparkSession, min_docs: int = 5, min_chars: int = 40, shards: int = 64, most_filter_bytes: int = 64 << 20):
@@ -158,6 +161,9 @@ class LineIndex:
     def _update_filters(self, before: DataFrame | None) -> None:
         """Add the keys that have become repeated to the filters and remove those that no longer are."""
         after = self.repeated.select(*KEY)
+        keys = after.count()
+        if keys > self.shards * SHARD_KEYS:  # more shards, whose filters start anew
+            self.shards, self.filters, before = 2 << int(keys // SHARD_KEYS).bit_length(), None, None
         moves = after.withColumn("change", F.lit(1))
         if before is not None:
             moves = moves.union(before.select(*KEY, F.lit(-1))).groupBy(*KEY).agg(F.sum("change").alias("change")).where("change <> 0")
@@ -183,8 +189,6 @@ class LineIndex:
 
     def _small_filters(self) -> dict[int, list[bytes]] | None:
         """The filters by shard, unless they are too large to send to every task."""
-        if self.filters is None:
-            return {}
         if (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) > self.most_filter_bytes:
             return None
         held: dict[int, list[bytes]] = {}
@@ -192,6 +196,19 @@ class LineIndex:
             held.setdefault(shard, []).append(bytes(data))
         return held
 
+    def _maybe_repeated(self, docs: DataFrame) -> DataFrame:
+        """The lines of ``docs`` that the filters may hold, as ``_lines`` gives them."""
+        small = self._small_filters()
+        if small is not None:
+            return self._lines(docs, small)
+
+        def test(filters: list[CuckooFilter], lines: pa.RecordBatch) -> np.ndarray:
+            low = lines.column("low").to_numpy()
+            return np.any([f.contains(low) for f in filters], axis=0)
+
+        lines = self._lines(docs).withColumn("shard", F.pmod("high", F.lit(self.shards)).cast("int"))
+        return screened(lines, self.filters, self.shards, CuckooFilter.load, test)
+
     def _lines(self, docs: DataFrame, filters: dict[int, list[bytes]] | None = None) -> DataFrame:
         """``high, low, doc_id``: each document's distinct keys; with filters, those they may hold."""
         sent = self.spark.sparkContext.broadcast(filters) if filters is not None else None
@@ -228,7 +245,7 @@ class LineIndex:
         """
         docs = without(docs, "n_lines", "n_dropped")
         name = fresh_name(docs, "dropped")
-        lines = self._lines(docs.select("doc_id", "text").where("doc_id is not null"), self._small_filters())
+        lines = self._maybe_repeated(docs.select("doc_id", "text").where("doc_id is not null"))
         dropped = (
             lines.join(self.repeated, KEY).where("doc_id < keeper").distinct().groupBy("doc_id")
             .agg(F.collect_list(F.struct(*KEY)).alias(name))

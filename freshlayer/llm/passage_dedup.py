@@ -11,7 +11,11 @@ has the same words as a window that starts elsewhere, in the same or another tex
    The sum overestimates an anchor's occurrences, and so those of its windows; it
    never underestimates.
 3. A second pass keeps only the windows whose anchors the sketch takes for repeated
-   and groups them exactly.  A too small sketch costs time, never a window.
+   and groups them exactly.
+
+The sketch grows with the corpus, in shards that each count their own anchors.  While it
+is small, every task gets all of it; beyond that, anchors travel to their shard, and the
+texts that hold repeated ones learn which.
 
 Windows that share an anchor travel as one row.  Rows with the same windows are
 counted before the shuffle, and only where one anchor has different rows are their
@@ -28,12 +32,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshlayer.llm.shards import screened
 from freshlayer.llm.storage import fresh_name, sliced, stored, with_counts, without
 from freshlayer.llm.words import chain, mix, runs, word_hashes
 
 ANCHOR_WORDS = 12
-CHUNK = 1 << 20  # cells of a sketch that are added up together
+CELLS = 1 << 20  # cells in a row of a shard's sketch
 ROWS = 2  # hash functions of the sketch
+GATHERED = 1 << 19  # anchors that a task counts before it passes the counts on
 _POSITION = np.uint64((1 << 28) - 1)
 
 
@@ -75,70 +81,130 @@ class Anchored:
         self.n_words = counts
 
 
-def _cells(anchors: np.ndarray, row: int, cells: int) -> np.ndarray:
-    return (mix(anchors + np.uint64(row + 1)) & np.uint64(cells - 1)).astype(np.int64)
+def _shards(anchors: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(anchors) & np.uint64(shards - 1)).astype(np.int64)
 
 
-def _sketch_size(texts: DataFrame, most: int) -> int:
-    """Cells in a row of the sketch: about six for each anchor of the corpus, at most ``most``."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = CHUNK
-    while cells < min(most, total // 10):
-        cells *= 2
-    return cells
+def _cells(anchors: np.ndarray, row: int) -> np.ndarray:
+    """Each anchor's cell in a row of its shard's sketch, counted through all rows."""
+    return (mix(anchors + np.uint64(row + 1)) & np.uint64(CELLS - 1)).astype(np.int64) + row * CELLS
+
+
+def _repeated(bits: np.ndarray, shard: np.ndarray | int, anchors: np.ndarray) -> np.ndarray:
+    """Which anchors every row of their shard's sketch counts two or more times."""
+    again = np.ones(len(anchors), bool)
+    for row in range(ROWS):
+        cell = _cells(anchors, row)
+        again &= (bits[shard, cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
+    return again
 
 
-def repeated_cells(texts: DataFrame, n: int, cells: int) -> list[np.ndarray]:
-    """For each row of the summed sketch, a bit for each cell that counts two or more."""
+def _sketch_shards(texts: DataFrame) -> int:
+    """Shards of the sketch: about six cells in a row for each anchor of the corpus."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1
+    while shards * CELLS < total // 10:
+        shards *= 2
+    return shards
+
+
+def repeated_cells(texts: DataFrame, n: int, shards: int) -> DataFrame:
+    """``shard, filter``: for each shard, a bit for each cell that counts two or more."""
+    width = ROWS * CELLS
+
+    def counted(anchors: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate(anchors)
+        shard = _shards(found, shards)
+        cell, times = np.unique(np.concatenate([shard * width + _cells(found, row) for row in range(ROWS)]), return_counts=True)
+        cut = np.flatnonzero(np.diff(cell // width, prepend=-1, append=-1)) if len(cell) else []
+        packed = ((cell % width) * 2 + (times > 1)).astype("<u4")
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array([int(cell[a] // width) for a in cut[:-1]], pa.int32()),
+            "filter": pa.array([packed[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
+        })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in sliced(batches):
-            anchors = Anchored(batch.column(0), n).anchor
-            for row in range(ROWS):
-                cell, times = np.unique(_cells(anchors, row, cells), return_counts=True)
-                chunk = cell // CHUNK
-                cut = np.flatnonzero(np.diff(chunk, prepend=-1, append=-1)) if len(cell) else []
-                packed = ((cell % CHUNK) * 2 + (times > 1)).astype("<u4")
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": pa.array([row * (cells // CHUNK) + int(chunk[a]) for a in cut[:-1]], pa.int32()),
-                    "counts": pa.array([packed[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
-                })
+            held.append(Anchored(batch.column(0), n).anchor)
+            if sum(map(len, held)) >= GATHERED:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    def bits(shard: int, total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array([shard], pa.int32()), "filter": pa.array([np.packbits(total > 1).tobytes()], pa.binary())
+        })
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        at, total = None, np.zeros(width, np.uint8)
         for batch in batches:
-            for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                packed = np.frombuffer(counts, "<u4")
-                total = sums.setdefault(chunk, np.zeros(CHUNK, np.uint8))
+            for shard, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if shard != at:
+                    if at is not None:
+                        yield bits(at, total)
+                    at, total = shard, np.zeros(width, np.uint8)
+                packed = np.frombuffer(counts.as_buffer(), "<u4")
                 cell = packed >> 1
                 total[cell] = np.minimum(total[cell] + 1 + (packed & 1), 2)
-        for chunk, total in sums.items():
+        if at is not None:
+            yield bits(at, total)
+
+    schema = "shard int, filter binary"
+    return texts.mapInArrow(count, schema).repartition("shard").sortWithinPartitions("shard").mapInArrow(add, schema)
+
+
+def _in_every_task(sketch: DataFrame, shards: int) -> np.ndarray:
+    """All bits of a sketch, by shard."""
+    bits = np.zeros((shards, ROWS * CELLS // 8), np.uint8)
+    for shard, found in sketch.collect():  # as many bytes as the sketch has, whatever the corpus holds
+        bits[shard] = np.frombuffer(found, np.uint8)
+    return bits
+
+
+def _marked(texts: DataFrame, n: int, sketch: DataFrame, shards: int) -> DataFrame:
+    """``texts`` that hold anchors which may be repeated, and ``words``: where the groups of
+    windows of these anchors begin."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            found = Anchored(batch.column(2), n)
             yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array([chunk], pa.int32()), "counts": pa.array([np.packbits(total > 1).tobytes()], pa.binary())
+                "shard": pa.array(_shards(found.anchor, shards), pa.int32()),
+                "doc": batch.column(0).take(pa.array(found.text)),
+                "twin": batch.column(1).take(pa.array(found.text)),
+                "word": pa.array(found.word, pa.int32()),
+                "anchor": pa.array(found.anchor.view(np.int64)),
             })
 
-    schema = "chunk int, counts binary"
-    chunks = ROWS * cells // CHUNK
-    summed = texts.mapInArrow(count, schema).repartition(chunks, "chunk").mapInArrow(add, schema)
-    bits = np.zeros((chunks, CHUNK // 8), np.uint8)
-    for chunk, found in summed.collect():  # as many bytes as the sketch has, whatever the corpus holds
-        bits[chunk] = np.frombuffer(found, np.uint8)
-    return list(bits.reshape(ROWS, -1))
+    def test(filters: list[np.ndarray], rows: pa.RecordBatch) -> np.ndarray:
+        return _repeated(filters[0], 0, rows.column("anchor").to_numpy().view(np.uint64))
+
+    asked = texts.mapInArrow(anchors, "shard int, doc long, twin long, word int, anchor long")
+    again = screened(asked, sketch, shards, lambda f: np.frombuffer(f, np.uint8)[None], test)
+    return texts.join(again.groupBy("doc", "twin").agg(F.collect_set("word").alias("words")), ["doc", "twin"])
 
 
 CANDIDATES = "doc long, twin long, word int, size int, offset int, anchor long, content long, windows array<long>"
 
 
-def _candidates(texts: DataFrame, n: int, cells: int, bits) -> DataFrame:
-    """Groups of windows whose anchor may occur again."""
+def _candidates(texts: DataFrame, n: int, shards: int, bits=None) -> DataFrame:
+    """Groups of windows whose anchor may occur again, by the sketch's ``bits`` or, without
+    them, by the ``words`` that come with the texts."""
+
+    def listed(found: Anchored, words: pa.ListArray) -> np.ndarray:
+        text = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+        return np.isin(found.text << 32 | found.word, text << 32 | words.flatten().to_numpy())
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             found = Anchored(batch.column(2), n)
-            again = np.ones(len(found.anchor), bool)
-            for row, repeated in enumerate(bits.value):
-                cell = _cells(found.anchor, row, cells)
-                again &= (repeated[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
+            if bits is None:
+                again = listed(found, batch.column(3))
+            else:
+                again = _repeated(bits.value, _shards(found.anchor, shards), found.anchor)
             begin, size = found.begin[again], found.size[again]
             ends = np.cumsum(size)
             place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size, size)
@@ -164,9 +230,13 @@ def repeated_windows(texts: DataFrame, n: int, most_cells: int) -> DataFrame:
     """``doc, twin, runs``: the windows of each text that occur elsewhere too, as
     ``(word, size)``: so many windows, the first of which starts at that word."""
     spark = texts.sparkSession
-    cells = _sketch_size(texts, most_cells)
-    bits = spark.sparkContext.broadcast(repeated_cells(texts.select("text"), n, cells))
-    groups = stored(_candidates(texts, n, cells, bits), "windows")
+    shards = _sketch_shards(texts)
+    sketch = repeated_cells(texts.select("text"), n, shards)
+    if shards * CELLS <= most_cells:
+        bits = spark.sparkContext.broadcast(_in_every_task(sketch, shards))
+        groups = stored(_candidates(texts, n, shards, bits), "windows")
+    else:
+        groups = stored(_candidates(_marked(texts, n, stored(sketch, "sketch"), shards), n, shards), "windows")
     same = ["anchor", "content"]
     kinds = stored(
         groups.groupBy(*same).agg(F.count("*").alias("times"), F.first("offset").alias("offset"), F.first("windows").alias("windows")),
@@ -201,8 +271,9 @@ def remove_repeated_passages(docs: DataFrame, n: int = 35, most_cells: int = 1 <
     replace columns of those names.  A text from which words went is the words kept,
     joined by single spaces; other texts stay as they are, null too.  Words are runs
     of anything but ASCII white space.  Rows are texts of their own even where they
-    repeat an id or have none: a repeated row loses all its windows.  ``most_cells``
-    bounds the sketch, whose bits every task holds (a quarter of a byte for a cell).
+    repeat an id or have none: a repeated row loses all its windows.  A sketch of up to
+    ``most_cells`` in a row is sent to every task (a quarter of a byte for a cell); a larger
+    one stays in shards, with the same result.
     """
     docs = without(docs, "n_words", "n_removed")
     runs_name = fresh_name(docs, "runs")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from freshlayer.llm import passage_dedup
 from freshlayer.llm.line_index import CuckooFilter, LineIndex, remove_repeated_lines
 from freshlayer.llm.minhash_dedup import near_duplicates, without_near_duplicates
 from freshlayer.llm.neighbour_quality import fit_on, score_quality
@@ -73,6 +74,16 @@ def test_repeated_lines_stay_only_in_the_largest_document(docs, texts, nothing):
     assert remove_repeated_lines(nothing).count() == 0
 
 
+def test_lines_travel_to_filters_too_large_for_every_task(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr("freshlayer.llm.line_index.SHARD_KEYS", 0.2)
+    index = LineIndex(spark, min_docs=5, shards=2, most_filter_bytes=0)
+    index.insert(docs)
+    assert index.shards > 2 and index._small_filters() is None
+    some = docs.select("doc_id", "text").where("doc_id is not null")
+    assert 0 < index._maybe_repeated(some).count() < index._lines(some).count() / 2
+    assert Counter((r.doc_id, r.text) for r in index.clean(docs).collect()) == without_lines(texts, 5)
+
+
 def test_deleting_documents_undoes_their_insertion(spark, docs, texts):
     index = LineIndex(spark, min_docs=5)
     late = docs.where("doc_id >= 30")
@@ -147,11 +158,25 @@ def test_repeated_passages_go(docs, texts, nothing, n):
         gone = {k for i in range(len(words) - n + 1) if windows[tuple(words[i : i + n])] > 1 for k in range(i, i + n)}
         left = b" ".join(w for i, w in enumerate(words) if i not in gone).decode()
         expected[doc, left if gone else text, len(words), len(gone)] += 1
-    found = remove_repeated_passages(docs, n=n)
-    assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in found.collect()) == expected
+    for most_cells in (1 << 26, 0):  # the sketch in every task, and in shards
+        found = remove_repeated_passages(docs, n=n, most_cells=most_cells)
+        assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in found.collect()) == expected
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_a_sketch_in_shards_drops_most_windows_that_occur_once(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 60)
+    rows = [(i, i, f"{prose(rng, 400)} {shared if i % 10 == 0 else ''}") for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc long, twin long, text string")
+    shards = 4
+    sketch = passage_dedup.repeated_cells(texts.select("text"), 35, shards)
+    marked = passage_dedup._marked(texts, 35, sketch, shards)
+    assert {r.doc for r in marked.collect()} == set(range(0, 60, 10))
+    kept = passage_dedup._candidates(marked, 35, shards).agg({"size": "sum"}).first()[0]
+    assert 6 * 26 <= kept < 6 * 60
+
+
 def test_a_short_text_alone_has_no_window():
     for words in range(41):
         found = Anchored(pa.array([" ".join(f"w{i}" for i in range(words))]), 35)
