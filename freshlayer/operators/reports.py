@@ -325,6 +325,52 @@ def conflicting_results(raw: DataFrame) -> DataFrame:
     )
 
 
+def lab_agreement(raw: DataFrame) -> DataFrame:
+    """How often each two labs agree on the samples and variants that both report, and
+    Cohen's kappa, which takes out the agreement that chance alone would bring.
+
+    A lab's judgement of an (id, sample) is the result of its newest rows for it; where
+    those differ it has none.  Text is compared without outer spaces and in upper case;
+    rows that lack a part or a load time are left out.  Labs meet case by case, one row
+    each, and every later step works on counts for each pair of labs and results.
+    """
+    parts = ["id", "muestra", "origen", "resultado"]
+    clean = raw.where("fecha_copia is not null").select(*[F.upper(F.trim(c)).alias(c) for c in parts], "fecha_copia")
+    per_result = clean.where(" and ".join(f"{c} <> ''" for c in parts)).groupBy(*parts).agg(F.max("fecha_copia").alias("newest"))
+    per_lab = per_result.groupBy("id", "muestra", "origen").agg(
+        F.collect_list(F.struct("resultado", "newest")).alias("found"), F.max("newest").alias("latest")
+    )
+    standing = per_lab.withColumn("found", F.filter("found", lambda x: x.newest == F.col("latest"))).where(F.size("found") == 1)
+    judged = standing.select("id", "muestra", F.col("origen").alias("lab"), F.col("found")[0].resultado.alias("result"))
+    other = judged.select("id", "muestra", F.col("lab").alias("lab_b"), F.col("result").alias("result_b"))
+    pairs = (
+        judged.withColumnsRenamed({"lab": "lab_a", "result": "result_a"}).join(other, ["id", "muestra"]).where("lab_a < lab_b")
+        .groupBy("lab_a", "lab_b", "result_a", "result_b").agg(F.count("*").alias("n"))
+    )
+    none = F.lit(0).cast("bigint")
+    agreed = F.when(F.col("result_a") == F.col("result_b"), F.col("n")).otherwise(none)
+    sides = F.inline(F.array(
+        F.struct(F.col("result_a").alias("value"), F.col("n").alias("at_a"), none.alias("at_b"), agreed.alias("agreed")),
+        F.struct(F.col("result_b").alias("value"), none.alias("at_a"), F.col("n").alias("at_b"), none.alias("agreed")),
+    ))
+    per_value = pairs.select("lab_a", "lab_b", sides).groupBy("lab_a", "lab_b", "value").agg(
+        *[F.sum(c).alias(c) for c in ("at_a", "at_b", "agreed")]
+    )
+
+    def exact(c):  # products of counts outgrow 64 bits
+        return F.col(c).cast("decimal(18,0)")
+
+    totals = per_value.groupBy("lab_a", "lab_b").agg(
+        F.sum("at_a").alias("compared"), F.sum("agreed").alias("agreed"), F.sum(exact("at_a") * exact("at_b")).alias("chance")
+    )
+    above = (exact("compared") * exact("agreed") - F.col("chance")).cast("double")
+    most = (exact("compared") * exact("compared") - F.col("chance")).cast("double")
+    return totals.select(
+        "lab_a", "lab_b", "compared", "agreed", (F.col("agreed") / F.col("compared")).alias("agreement"),
+        F.when(most != 0, above / most).alias("kappa"),
+    )
+
+
 def load_contribution(typed_raw: DataFrame, spec: TableSpec = VARIANT_CALLS) -> DataFrame:
     """Per load: its rows and keys, which keys were new, changed or merely sent again,
     and for which keys no later load came.

@@ -528,6 +528,34 @@ def conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
     return reports.conflicting_results(_raw(spark, folder))
 
 
+LAB_AGREEMENT_SQL = """
+WITH clean AS (
+  SELECT upper(trim(id, ' ')) AS id, upper(trim(muestra, ' ')) AS muestra, upper(trim(origen, ' ')) AS lab,
+         upper(trim(resultado, ' ')) AS result, fecha_copia
+  FROM raw_history WHERE fecha_copia IS NOT NULL
+), newest AS (
+  SELECT * FROM clean WHERE id <> '' AND muestra <> '' AND lab <> '' AND result <> ''
+  QUALIFY fecha_copia = max(fecha_copia) OVER (PARTITION BY id, muestra, lab)
+), judged AS (
+  SELECT id, muestra, lab, min(result) AS result FROM newest GROUP BY ALL HAVING min(result) = max(result)
+), cases AS (
+  SELECT a.lab AS lab_a, b.lab AS lab_b, a.result AS ra, b.result AS rb
+  FROM judged a JOIN judged b ON a.id = b.id AND a.muestra = b.muestra AND a.lab < b.lab
+), at_a AS (SELECT lab_a, lab_b, ra AS v, count(*) AS n FROM cases GROUP BY ALL),
+at_b AS (SELECT lab_a, lab_b, rb AS v, count(*) AS n FROM cases GROUP BY ALL),
+chance AS (SELECT lab_a, lab_b, sum(at_a.n * at_b.n) AS s FROM at_a JOIN at_b USING (lab_a, lab_b, v) GROUP BY ALL),
+totals AS (SELECT lab_a, lab_b, count(*) AS n, count(*) FILTER (ra = rb) AS agreed FROM cases GROUP BY ALL)
+SELECT lab_a, lab_b, n AS compared, agreed, agreed / n AS agreement,
+       (n * agreed - coalesce(s, 0)) / nullif(n * n - coalesce(s, 0), 0) AS kappa
+FROM totals LEFT JOIN chance USING (lab_a, lab_b)
+"""
+
+
+def lab_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each two labs agree on the samples and variants that both report."""
+    return reports.lab_agreement(_raw(spark, folder))
+
+
 LOAD_CONTRIBUTION_SQL = f"""
 WITH typed AS (SELECT * FROM ({TYPED_RAW_SQL}) WHERE fecha_copia IS NOT NULL),
 ranked AS (
