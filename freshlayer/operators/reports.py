@@ -399,20 +399,27 @@ def load_contribution(typed_raw: DataFrame, spec: TableSpec = VARIANT_CALLS) ->
     )
 
 
-def variant_frequency(raw: DataFrame) -> DataFrame:
-    """Per variant: how many samples have a known genotype, how many carry an alternate
-    allele, and the share of alternate alleles.
+def genotypes(raw: DataFrame) -> DataFrame:
+    """The alleles, as text, of each variant and sample in its newest row, whatever the result.
 
-    Each sample counts with its newest row, whatever the result.  ``format`` names the
-    colon-separated fields of ``valor``; in the field ``GT`` 0 is the reference, another
-    whole number an alternate allele and anything else unknown.
+    ``format`` names the colon-separated fields of ``valor``; the field ``GT`` lists the
+    alleles.  Without it there are none.
     """
     per_sample = replace(VARIANT_CALLS, key=("id", "muestra"))
     newest = latest_per_key(raw.where(~any_null(per_sample.key)), per_sample, text=True)
     at = F.array_position(F.split("format", ":"), "GT")
     genotype = F.when(at > 0, F.get(F.split("valor", ":"), (at - 1).cast("int")))
-    known = F.filter(F.coalesce(F.split(genotype, "[/|]"), F.array()), lambda a: a.rlike("^[0-9]+$"))
-    counted = newest.select(
+    return newest.select("id", "muestra", F.coalesce(F.split(genotype, "[/|]"), F.array()).alias("alleles"))
+
+
+def variant_frequency(raw: DataFrame) -> DataFrame:
+    """Per variant: how many samples have a known genotype, how many carry an alternate
+    allele, and the share of alternate alleles.
+
+    Allele 0 is the reference, another whole number an alternate and anything else unknown.
+    """
+    known = F.filter("alleles", lambda a: a.rlike("^[0-9]+$"))
+    counted = genotypes(raw).select(
         "id", F.size(known).alias("known"), F.size(F.filter(known, lambda a: ~a.rlike("^0+$"))).alias("alt")
     )
     return counted.groupBy("id").agg(

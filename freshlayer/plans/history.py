@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshlayer.operators import reports
+from freshlayer.operators import concordance, reports
 from freshlayer.operators.dedup import latest_per_key as _latest
 from freshlayer.operators.dedup import superseded
 from freshlayer.operators.typing import strict_type_cast as _strict
@@ -598,6 +598,31 @@ FROM n GROUP BY id
 """
 
 
+SAMPLE_CONCORDANCE_SQL = f"""
+WITH newest AS (
+  SELECT id, muestra, string_split(format, ':') AS names, string_split(valor, ':') AS vals FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, muestra ORDER BY {NEWEST_FIRST_SQL}) AS rn
+    FROM ({TYPED_RAW_SQL}) WHERE id IS NOT NULL AND muestra IS NOT NULL
+  ) WHERE rn = 1
+), genotypes AS (
+  SELECT id, muestra, vals[list_position(names, 'GT')] AS gt FROM newest
+), doses AS (
+  SELECT id, muestra, len(list_filter(string_split(replace(gt, '|', '/'), '/'),
+                                      lambda a: NOT regexp_full_match(a, '0+'))) AS dose
+  FROM genotypes WHERE regexp_full_match(gt, '[0-9]+[/|][0-9]+')
+)
+SELECT a.muestra AS muestra_a, b.muestra AS muestra_b, count(*) AS shared,
+       count(*) FILTER (a.dose = b.dose) AS same, count(*) FILTER (abs(a.dose - b.dose) = 2) AS opposite,
+       1 - sum(abs(a.dose - b.dose)) / (2 * count(*)) AS similarity
+FROM doses a JOIN doses b ON a.id = b.id AND a.muestra < b.muestra GROUP BY ALL
+"""
+
+
+def sample_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the genotypes of each two samples agree over the variants that they share."""
+    return concordance.sample_concordance(_raw(spark, folder))
+
+
 def load_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """What each load brought: new, changed and resent keys, and keys for which it still stands."""
     return reports.load_contribution(_strict(_raw(spark, folder).select(*RAW_COLUMNS)))

@@ -20,6 +20,7 @@ CASES = {
     "tolerant_build": (repairs.tolerant_build, repairs.TOLERANT_BUILD_SQL),
     "replay_run_log": (loads.replay_run_log, loads.REPLAY_RUN_LOG_SQL),
     "conflicting_results": (history.conflicting_results, history.CONFLICTING_RESULTS_SQL),
+    "sample_concordance": (history.sample_concordance, history.SAMPLE_CONCORDANCE_SQL),
     "lab_agreement": (history.lab_agreement, history.LAB_AGREEMENT_SQL),
     "latest_per_key": (history.latest_per_key, history.LATEST_PER_KEY_SQL),
     "strict_type_cast": (history.strict_type_cast, history.STRICT_TYPE_CAST_SQL),
