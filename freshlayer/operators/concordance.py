@@ -1,10 +1,11 @@
 """Genotypes of all samples compared pairwise, to find swapped, repeated and related ones.
 
-A join of the samples on their variants would make a row for each pair of samples at
-each variant.  Here the samples are split into blocks and the variants into chunks; a
-task compares two blocks over one chunk by matrix products, and only its counts for
-each pair of samples travel on.  A genotype is copied once for each block, not for each
-sample, and a task's share stays the same size however many samples or variants there are.
+A variant that few of the samples have joins them: a row for each pair is then about what
+the result itself holds.  For a variant that many have, that would be far too many rows.
+There the samples are split into blocks and the variants into chunks; a task compares two
+blocks over one chunk by matrix products, and only its counts for each pair of samples
+travel on.  A genotype is copied once for each block, not for each sample, and a task's
+share stays the same size however many samples or variants there are.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshlayer.operators.reports import genotypes
+from freshlayer.session import fresh_dir
 
+# A matrix product costs about as much as a row for each pair where one sample in so many has the variant.
+COMMON = 32
 COUNTS = "muestra_a string, muestra_b string, shared bigint, same bigint, opposite bigint"
 
 
@@ -25,14 +29,38 @@ def sample_concordance(raw: DataFrame, block: int = 256, chunk: int = 1024) -> D
 
     The dose is the number of alternate alleles of a genotype of exactly two known ones.
     ``block`` samples and ``chunk`` variants are about what one side of a task holds.
+    The doses, one small row for each genotype, are written once and read by each step.
     """
     whole = (F.size("alleles") == 2) & F.forall("alleles", lambda a: a.rlike("^[0-9]+$"))
     doses = genotypes(raw).where(whole).select(
         "id", "muestra", F.size(F.filter("alleles", lambda a: ~a.rlike("^0+$"))).alias("dose")
     )
+    path = fresh_dir(raw.sparkSession, "doses")
+    doses.write.parquet(path)
+    doses = raw.sparkSession.read.schema(doses.schema).parquet(path)
+    samples = doses.agg(F.approx_count_distinct("muestra")).scalar()
+    common = doses.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * COMMON > samples).select("id")
+    counts = _joined(doses.join(common, "id", "left_anti")).unionByName(
+        _multiplied(doses.join(common, "id", "left_semi"), block, chunk)
+    )
+    totals = counts.groupBy("muestra_a", "muestra_b").agg(*[F.sum(c).alias(c) for c in ("shared", "same", "opposite")])
+    apart = F.col("shared") - F.col("same") + F.col("opposite")  # doses differ by 1, opposite ones by 2
+    return totals.withColumn("similarity", 1 - apart / (2 * F.col("shared")))
+
 
+def _joined(doses: DataFrame) -> DataFrame:
+    """The counts of each two samples, from a row for each variant that they share."""
+    a, b = (doses.select("id", F.col("muestra").alias(f"muestra_{s}"), F.col("dose").alias(f"dose_{s}")) for s in "ab")
+    apart = F.abs(F.col("dose_a") - F.col("dose_b"))
+    return a.join(b, "id").where("muestra_a < muestra_b").groupBy("muestra_a", "muestra_b").agg(
+        F.count(F.lit(1)).alias("shared"), F.count_if(apart == 0).alias("same"), F.count_if(apart == 2).alias("opposite")
+    )
+
+
+def _multiplied(doses: DataFrame, block: int, chunk: int) -> DataFrame:
+    """The counts of each two samples over each chunk of variants, from matrix products."""
     def parts(name, size):
-        return raw.agg(F.ceil((F.approx_count_distinct(name) + 1) / size).cast("int").alias("n")).scalar()
+        return doses.agg(F.ceil((F.approx_count_distinct(name) + 1) / size).cast("int").alias("n")).scalar()
 
     placed = doses.withColumns({
         "blocks": parts("muestra", block),
@@ -67,7 +95,4 @@ def sample_concordance(raw: DataFrame, block: int = 256, chunk: int = 1024) -> D
                (("shared", shared), ("same", same), ("opposite", opposite))},
         })
 
-    counts = met.groupBy("first", "second", "chunk").applyInPandas(compare, COUNTS)
-    totals = counts.groupBy("muestra_a", "muestra_b").agg(*[F.sum(c).alias(c) for c in ("shared", "same", "opposite")])
-    apart = F.col("shared") - F.col("same") + F.col("opposite")  # doses differ by 1, opposite ones by 2
-    return totals.withColumn("similarity", 1 - apart / (2 * F.col("shared")))
+    return met.groupBy("first", "second", "chunk").applyInPandas(compare, COUNTS)

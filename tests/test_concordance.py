@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from freshlayer.operators import concordance
 from freshlayer.operators.concordance import sample_concordance
 from freshlayer.spec import RAW_COLUMNS
 
@@ -44,3 +45,17 @@ def test_many_small_blocks_agree_with_brute_force(spark):
 
 def test_no_rows(spark):
     assert sample_concordance(calls(spark, [])).collect() == []
+
+
+def test_rare_variants_are_not_copied_for_each_block(spark, monkeypatch):
+    """A variant that a tenth of the samples have, and many that three of them have: only
+    the former is compared block by block."""
+    rare = [(f"v{i // 3}", f"s{i}", i % 3) for i in range(600)]
+    raw = calls(spark, [(v, s, "GT", ("0/0", "0/1", "1/1")[d]) for v, s, d in rare + [("common", f"s{i}", 1) for i in range(0, 600, 10)]])
+    copied, multiplied = [], concordance._multiplied
+    monkeypatch.setattr(concordance, "_multiplied", lambda doses, *sizes: copied.append(doses) or multiplied(doses, *sizes))
+    found = {(r[0], r[1]): tuple(r)[2:] for r in sample_concordance(raw, block=30, chunk=8).collect()}
+    assert {r.id for r in copied[0].select("id").distinct().collect()} == {"common"}
+    assert len(found) == 200 * 3 + 60 * 59 // 2
+    assert found["s0", "s1"] == (1, 0, 0, 0.5) and found["s0", "s2"] == (1, 0, 1, 0.0)
+    assert found["s0", "s10"] == (1, 1, 0, 1.0)
