@@ -199,9 +199,9 @@ class Pipeline:
         source = self.fold_history(run_id).withColumns(
             {"ingestion_id": F.lit(run_id), "source_file": F.lit(source_file)}
         )
-        state = self.store.current(before_run=run_id)
+        state, copies = self.store.state(before_run=run_id)
         merged = keyed_upsert(state, source, VARIANT_CALLS, check_unique=False)
-        self.store.replace("int", merged, run_id)
+        self.store.replace("int", merged, run_id, copies)
 
     # ---------------------------------------------------------- FINAL build
     def build_final(self, run_id: str) -> tuple[int, int]:
@@ -210,7 +210,7 @@ class Pipeline:
         The FINAL count is observed while the snapshot is written, so it costs no
         second pass; the RAW count is answered from Parquet metadata.
         """
-        final = latest_per_key(self.store.current().select(*INT_COLUMNS), VARIANT_CALLS)
+        final = latest_per_key(self.store.contenders().select(*INT_COLUMNS), VARIANT_CALLS)
         seen = Observation("final_rows")
         self.store.replace("final", final.observe(seen, F.count(F.lit(1)).alias("rows")), run_id)
         final_rows = int(seen.get["rows"])

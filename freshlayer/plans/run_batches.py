@@ -7,7 +7,8 @@ they leave behind can be told without that:
   those before the first bad number.
 * The newest row of each key after the last of them is the newest over all rows so far, and
   carries the last one's lineage, as every run restamps all keys of the history.
-* Keys with a NULL part match nothing, so each successful run adds a copy of them.
+* Keys with a NULL part match nothing, so each successful run adds a copy of them.  These
+  copies are the product of rows and runs; the store keeps them as one row and its runs.
 * FINAL then has a row for each key of the former state and of RAW so far.  So a run's
   counters follow from the first run that brought each key.
 """
@@ -26,7 +27,7 @@ from freshlayer.operators.quality import has_number_failure
 from freshlayer.operators.typing import number_failures, with_typed_columns
 from freshlayer.operators.upsert import keyed_upsert
 from freshlayer.plans.folder_loads import admit, gate_message, log_runs
-from freshlayer.sources.layers import LayerStore, run_name, run_of_load
+from freshlayer.sources.layers import Copies, LayerStore, run_name, run_of_load
 from freshlayer.spec import INT_COLUMNS, VARIANT_CALLS
 
 NUMBER_MESSAGE = "number check failed: the history holds a bad number"
@@ -41,6 +42,7 @@ class _Before:
     covered: set[str]
     waiting: set[str]  # other loads that are in RAW but in no merge yet
     state: DataFrame
+    copies: Copies | None  # further copies of rows of the state
 
 
 def _before(store: LayerStore, batch: str, own: set[str]) -> _Before:
@@ -49,7 +51,7 @@ def _before(store: LayerStore, batch: str, own: set[str]) -> _Before:
     if not covered <= loads:  # a covered run was loaded again: fold the history anew
         newest, covered = None, set()
     waiting = {n for n in loads - covered if run_of_load(n) not in own}
-    return _Before(newest, covered, waiting, store.current(before_run=batch))
+    return _Before(newest, covered, waiting, *store.state(before_run=batch))
 
 
 def run_in_order(store: LayerStore, files: DataFrame, batch: str) -> None:
@@ -96,16 +98,14 @@ def _merge(store: LayerStore, before: _Before, good: list[str], batch: str) -> N
     rows = rows if before.newest is None else before.newest.unionByName(rows)
     newest = store.replace_dedup(latest_per_key(rows), before.covered | new, batch)
 
-    merged = keyed_upsert(before.state, _stamped(newest, good[-1:]), VARIANT_CALLS, check_unique=False)
+    source = newest.withColumns({"ingestion_id": F.lit(good[-1]), "source_file": F.lit(good[-1])})
+    merged = keyed_upsert(before.state, source, VARIANT_CALLS, check_unique=False)
+    copies = before.copies
     if len(good) > 1:
-        merged = merged.unionByName(_stamped(newest.where(any_null(KEY)), good[:-1]))
-    store.replace("int", merged, batch)
-    store.replace("final", latest_per_key(store.current().select(*INT_COLUMNS), VARIANT_CALLS), batch)
-
-
-def _stamped(rows: DataFrame, runs: list[str]) -> DataFrame:
-    """``rows`` once for each run, with its lineage."""
-    return rows.withColumn("ingestion_id", F.explode(F.array(*[F.lit(r) for r in runs]))).withColumn("source_file", F.col("ingestion_id"))
+        runs = store.spark.createDataFrame([(batch, r) for r in good[:-1]], "batch string, run string")
+        copies = Copies(newest.where(any_null(KEY)).withColumn("batch", F.lit(batch)), runs).plus(copies)
+    store.replace("int", merged, batch, copies)
+    store.replace("final", latest_per_key(store.contenders().select(*INT_COLUMNS), VARIANT_CALLS), batch)
 
 
 def _new_keys(store: LayerStore, before: _Before, loaded: DataFrame, good: list) -> list[int]:

@@ -6,6 +6,7 @@ Layout under one root folder (any Hadoop file system the cluster shares)::
     logs/day=YYYY-MM-DD/run=<run id>/part-*.parquet      one audit row per run
     archive/day=YYYY-MM-DD/run=<run id>/part-*.parquet   delivered bytes
     int/version-<seq>-<run tag>/day=YYYY-MM-DD/...       current-state snapshots
+    copies/version-<seq>-<run tag>/{rows,runs}/          rows that INT holds several times
     final/version-<seq>-<run tag>/day=YYYY-MM-DD/...     published snapshots
     dedup/version-<seq>-<run tag>/{rows,runs}/           newest typed row per key of
                                                          RAW, and the RAW runs it covers
@@ -20,6 +21,10 @@ reader therefore sees either the old or the new snapshot, never a mix, and a key
 whose load day changed leaves no stale row behind in its old day.  Old versions
 are left in place for the operator to expire.  One writer per root is assumed.
 
+A row with an incomplete key matches nothing, so each run adds a copy of it to INT.  The
+copies that the runs of one batch add differ in their lineage alone: such a row is kept
+once, beside the names of those runs, and :meth:`LayerStore.current` shows every copy.
+
 A store can sit on top of existing tables (``raw_base``, ``int_base``,
 ``log_base``): their rows are part of the layer, and new rows go under the root.
 """
@@ -28,6 +33,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +48,7 @@ from freshlayer.spec import (
     RAW_COLUMNS,
     RAW_SCHEMA,
     TYPED_RAW_SCHEMA,
+    VARIANT_CALLS,
 )
 
 # Name under which the base history (rows that predate the store) is folded.
@@ -61,6 +68,8 @@ def _with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 _DAY = T.StructField("day", T.DateType(), True)
 _RUN = T.StructField("run", T.StringType(), True)
+_BATCH = T.StructField("batch", T.StringType(), True)
+COPIED_SCHEMA = T.StructType([f for f in INT_SCHEMA if f.name not in VARIANT_CALLS.lineage] + [_BATCH])
 
 
 def by_day(df: DataFrame) -> DataFrame:
@@ -138,6 +147,29 @@ class FileSystem:
         return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
 
+@dataclass
+class Copies:
+    """Rows that several runs of a batch added to INT, each as a copy with its own lineage."""
+
+    rows: DataFrame  # INT columns without lineage, and `batch`
+    runs: DataFrame  # `batch, run`: the runs that added a copy of each of the batch's rows
+
+    def of(self, runs: DataFrame) -> DataFrame:
+        """The copies that ``runs`` added."""
+        stamped = self.rows.join(F.broadcast(runs), "batch")
+        return stamped.withColumns({"ingestion_id": F.col("run"), "source_file": F.col("run")}).select(*INT_COLUMNS)
+
+    def every(self) -> DataFrame:
+        return self.of(self.runs)
+
+    def newest(self) -> DataFrame:
+        """Of each row the copy that FINAL prefers: the one with the greatest lineage."""
+        return self.of(self.runs.groupBy("batch").agg(F.max("run").alias("run")))
+
+    def plus(self, other: Copies | None) -> Copies:
+        return self if other is None else Copies(self.rows.unionByName(other.rows), self.runs.unionByName(other.runs))
+
+
 class LayerStore:
     """RAW, INT, FINAL, LOGS and the archive as folders under ``root``."""
 
@@ -271,12 +303,18 @@ class LayerStore:
             names = [n for n in names if not n.endswith(f"-{tag}")]
         return f"{self.path(table)}/{names[-1]}" if names else None
 
-    def replace(self, table: str, df: DataFrame, run_id: str) -> str:
-        """Publish ``df`` as the new version of snapshot ``table``, partitioned by load day."""
-        names = self.fs.children(self.path(table))
+    def replace(self, table: str, df: DataFrame, run_id: str, copies: Copies | None = None) -> str:
+        """Publish ``df`` as the new version of snapshot ``table``, partitioned by load day.
+
+        ``copies`` (of INT only) belong to the same version and are written first."""
+        names = self.fs.children(self.path(table)) + self.fs.children(self.path("copies"))
         seqs = [int(n.split("-")[1]) for n in names if n.startswith("version-")]
         seq = (max(seqs) + 1) if seqs else 1
-        target = f"{self.path(table)}/version-{seq:08d}-{run_tag(run_id)}"
+        version = f"version-{seq:08d}-{run_tag(run_id)}"
+        target = f"{self.path(table)}/{version}"
+        if copies is not None:
+            copies.rows.write.parquet(f"{self.path('copies')}/{version}/rows")
+            copies.runs.coalesce(1).write.parquet(f"{self.path('copies')}/{version}/runs")
         by_day(df.select(*INT_COLUMNS).withColumn("day", load_day("fecha_copia"))).write.partitionBy(
             "day"
         ).parquet(target)
@@ -292,14 +330,29 @@ class LayerStore:
             self._opened[p] = self.spark.read.schema(_with_fields(INT_SCHEMA, _DAY)).parquet(p).select(*INT_COLUMNS)
         return self._opened[p]
 
-    def current(self, before_run: str | None = None) -> DataFrame:
-        """INT: its newest snapshot, else the base table, else an empty table."""
+    def state(self, before_run: str | None = None) -> tuple[DataFrame, Copies | None]:
+        """INT as it is stored: its rows and, apart from them, further copies of some."""
         snap = self.snapshot("int", before_run)
         if snap is not None:
-            return snap
+            version = self._version_path("int", before_run).rsplit("/", 1)[1]
+            held = f"{self.path('copies')}/{version}"
+            if not self.fs.exists(held):
+                return snap, None
+            rows = self.spark.read.schema(COPIED_SCHEMA).parquet(f"{held}/rows")
+            return snap, Copies(rows, self.spark.read.schema("batch string, run string").parquet(f"{held}/runs"))
         if self.int_base is not None:
-            return self.int_base.select(*INT_COLUMNS)
-        return self.spark.createDataFrame([], INT_SCHEMA)
+            return self.int_base.select(*INT_COLUMNS), None
+        return self.spark.createDataFrame([], INT_SCHEMA), None
+
+    def current(self, before_run: str | None = None) -> DataFrame:
+        """INT: its newest snapshot, else the base table, else an empty table."""
+        rows, copies = self.state(before_run)
+        return rows if copies is None else rows.unionByName(copies.every())
+
+    def contenders(self) -> DataFrame:
+        """The rows of INT that may be the newest of their key: of equal copies only one."""
+        rows, copies = self.state()
+        return rows if copies is None else rows.unionByName(copies.newest())
 
     def final(self) -> DataFrame | None:
         return self.snapshot("final")

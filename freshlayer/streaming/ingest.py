@@ -79,4 +79,4 @@ class LandingIngest:
 
     def final(self) -> DataFrame:
         """FINAL of the last INT: the state the last successful run left."""
-        return latest_per_key(self.store.current().select(*INT_COLUMNS), VARIANT_CALLS)
+        return latest_per_key(self.store.contenders().select(*INT_COLUMNS), VARIANT_CALLS)

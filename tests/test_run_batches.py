@@ -65,6 +65,22 @@ def test_equals_successive_runs(spark, scratch, batches):
     assert result(together) == result(apart)
 
 
+def test_copies_of_a_row_take_no_room_for_each_run(spark, scratch):
+    """The state shows a copy of each incomplete key for every run, but stores them once."""
+    stored, shown = [], []
+    for n in (2, 6):
+        store = layers(spark, f"{scratch}/{n}")
+        run_in_order(store, landed(spark, [delivery(row(id="a"))] * n), "batch")
+        incomplete = F.col("id").isNull() | F.col("muestra").isNull()
+        files = spark.read.option("recursiveFileLookup", True)
+        tables = [t for t in ("int", "copies") if store.fs.exists(store.path(t))]
+        parts = [files.schema("id string, muestra string, chrom string").parquet(store.path(t)) for t in tables]
+        stored.append(sum(p.where(incomplete & F.col("chrom").isNotNull()).count() for p in parts))
+        shown.append(store.current().where(incomplete).count())
+    assert stored == [5, 5]  # two rows of the history, each with its copies, and one of the state
+    assert shown == [5, 13]
+
+
 def test_a_history_with_a_bad_number_takes_no_run(spark, scratch):
     store = LayerStore(spark, scratch, raw_base=spark.createDataFrame([raw_row(pos="x")], RAW_SCHEMA))
     run_in_order(store, landed(spark, GOOD[:3]), "batch")
