@@ -450,7 +450,8 @@ def superseded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated table as it stood at a past instant."""
-    seen = _raw(spark, folder).where(F.col("fecha_copia") <= F.lit(AS_OF_INSTANT).cast("timestamp"))
+    loaded = F.col("fecha_copia")
+    seen = _raw(spark, folder).where(loaded.isNotNull() & (loaded <= F.lit(AS_OF_INSTANT).cast("timestamp")))
     return reports.state_as_of(_strict(seen.select(*RAW_COLUMNS)), AS_OF_INSTANT)  # bad numbers of later loads do not matter
 
 
