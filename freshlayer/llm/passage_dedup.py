@@ -15,7 +15,8 @@ has the same words as a window that starts elsewhere, in the same or another tex
 
 The sketch grows with the corpus, in shards that each count their own anchors.  While it
 is small, every task gets all of it; beyond that, anchors travel to their shard, and the
-texts that hold repeated ones learn which.
+texts that hold repeated ones learn which.  Texts without any stay where they are, there
+and when the words are removed: only a text that may lose words is shuffled.
 
 Windows that share an anchor travel as one row.  Rows with the same windows are
 counted before the shuffle, and only where one anchor has different rows are their
@@ -29,10 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshlayer.llm.shards import screened
+from freshlayer.llm.shards import screened, split_by_key
 from freshlayer.llm.storage import fresh_name, sliced, stored, with_counts, without
 from freshlayer.llm.words import chain, mix, runs, word_hashes
 
@@ -43,6 +44,11 @@ GATHERED = 1 << 19  # anchors that a task counts before it passes the counts on
 _POSITION = np.uint64((1 << 28) - 1)
 
 
+def _text_key() -> Column:
+    """One hash for a text's id and content."""
+    return F.xxhash64("doc", "twin")
+
+
 class Anchored:
     """The windows of a column of texts, grouped by the anchor that they picked.
 
@@ -170,11 +176,10 @@ def _marked(texts: DataFrame, n: int, sketch: DataFrame, shards: int) -> DataFra
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            found = Anchored(batch.column(2), n)
+            found = Anchored(batch.column(1), n)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array(_shards(found.anchor, shards), pa.int32()),
-                "doc": batch.column(0).take(pa.array(found.text)),
-                "twin": batch.column(1).take(pa.array(found.text)),
+                "key": batch.column(0).take(pa.array(found.text)),
                 "word": pa.array(found.word, pa.int32()),
                 "anchor": pa.array(found.anchor.view(np.int64)),
             })
@@ -182,9 +187,12 @@ def _marked(texts: DataFrame, n: int, sketch: DataFrame, shards: int) -> DataFra
     def test(filters: list[np.ndarray], rows: pa.RecordBatch) -> np.ndarray:
         return _repeated(filters[0], 0, rows.column("anchor").to_numpy().view(np.uint64))
 
-    asked = texts.mapInArrow(anchors, "shard int, doc long, twin long, word int, anchor long")
+    asked = texts.select(_text_key().alias("key"), "text").mapInArrow(anchors, "shard int, key long, word int, anchor long")
     again = screened(asked, sketch, shards, lambda f: np.frombuffer(f, np.uint8)[None], test)
-    return texts.join(again.groupBy("doc", "twin").agg(F.collect_set("word").alias("words")), ["doc", "twin"])
+    # Texts that share a key also share these words: some windows more are compared.
+    words = stored(again.groupBy("key").agg(F.collect_set("word").alias("words")), "repeated-anchors")
+    holding, _ = split_by_key(texts, _text_key(), words, F.col("key"))
+    return holding.withColumn("key", _text_key()).join(words, "key").select("doc", "twin", "text", "words")
 
 
 CANDIDATES = "doc long, twin long, word int, size int, offset int, anchor long, content long, windows array<long>"
@@ -245,8 +253,9 @@ def repeated_windows(texts: DataFrame, n: int, most_cells: int) -> DataFrame:
     # One kind of group for an anchor: all its windows repeat, or none does.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     single = kinds.where("times > 1").select(*same, F.lit(None).cast("array<int>").alias("places"))
+    several, _ = split_by_key(kinds, F.col("anchor"), mixed, F.col("anchor"))
     each = stored(
-        kinds.join(mixed, "anchor").select(
+        several.join(mixed, "anchor").select(
             *same, "times", "offset", F.posexplode("windows").alias("place", "window")
         ).withColumn("offset", F.expr("offset - place")),
         "compared",
@@ -279,9 +288,12 @@ def remove_repeated_passages(docs: DataFrame, n: int = 35, most_cells: int = 1 <
     runs_name = fresh_name(docs, "runs")
     # Texts are told apart by id and content, as ids may repeat or be missing.
     doc, twin = F.coalesce(docs["doc_id"], F.lit(0)).alias("doc"), F.xxhash64(docs["text"]).alias("twin")
-    windows = repeated_windows(docs.select(doc, twin, "text"), n, most_cells)
+    windows = stored(repeated_windows(docs.select(doc, twin, "text"), n, most_cells), "repeated-windows")
     keyed = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), doc, twin)
-    joined = keyed.join(windows, ["doc", "twin"], "left").select("row.*", F.col("runs").alias(runs_name))
+    losing, whole = split_by_key(keyed, _text_key(), windows, _text_key())
+    none = F.lit(None).cast(windows.schema["runs"].dataType).alias("runs")
+    joined = losing.join(windows, ["doc", "twin"], "left").select("row", "runs").unionByName(whole.select("row", none))
+    joined = joined.select("row.*", F.col("runs").alias(runs_name))
 
     names = docs.columns
 

@@ -1,4 +1,5 @@
-"""Filters too large for every task: rows travel to the filter of their shard instead."""
+"""Filters that keep rows from travelling, and those too large for every task: there, rows
+travel to the filter of their shard."""
 
 from __future__ import annotations
 
@@ -6,10 +7,28 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FLAGS = 1 << 20  # whole numbers in a filter of keys, 64 bits each
+
+
+def split_by_key(rows: DataFrame, key: Column, found: DataFrame, found_key: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be among those of ``found``, and the rows whose key is not.
+
+    Every task gets one bit for each hash of a key, 8 MB at most, so that only the first
+    rows need to travel to a join.  With very many keys more rows are among them."""
+    names = rows.columns
+    bits, flag = F.lit(FLAGS * 64), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    flags = (
+        found.select(F.pmod(found_key, bits).alias("_place")).groupBy(F.expr("_place div 64").alias("_group"))
+        .agg(F.bit_or(flag).alias("_flags"))
+    )
+    met = rows.withColumn("_place", F.pmod(key, bits)).withColumn("_group", F.expr("_place div 64")).join(F.broadcast(flags), "_group", "left")
+    maybe = F.coalesce(F.col("_flags").bitwiseAND(flag) != 0, F.lit(False))
+    return met.where(maybe).select(*[f"`{c}`" for c in names]), met.where(~maybe).select(*[f"`{c}`" for c in names])
+
 
 def screened(rows: DataFrame, filters: DataFrame, shards: int, load: Callable, test: Callable) -> DataFrame:
     """The ``rows`` that the filters of their shard may hold, without the column ``shard``.

@@ -11,8 +11,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from freshlayer.llm import passage_dedup
+from freshlayer.llm import passage_dedup, shards
 from freshlayer.llm.line_index import CuckooFilter, LineIndex, remove_repeated_lines
 from freshlayer.llm.minhash_dedup import near_duplicates, without_near_duplicates
 from freshlayer.llm.neighbour_quality import fit_on, score_quality
@@ -177,6 +178,34 @@ def test_a_sketch_in_shards_drops_most_windows_that_occur_once(spark):
     assert 6 * 26 <= kept < 6 * 60
 
 
+def test_only_texts_that_may_lose_words_travel_to_a_join(spark, monkeypatch):
+    rng, travelled = random.Random(9), []
+    shared = prose(rng, 60)
+    rows = [(i, f"{prose(rng, 90)} {shared if i % 10 == 0 else ''}") for i in range(60)]
+
+    def split(rows, *keys):
+        parts = shards.split_by_key(rows, *keys)
+        if {"text", "row"} & set(rows.columns):
+            travelled.append((parts[0].count(), parts[1].count()))
+        return parts
+
+    monkeypatch.setattr(passage_dedup, "split_by_key", split)
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), n=35, most_cells=0)
+    assert {r.doc_id for r in found.collect() if r.n_removed} == set(range(0, 60, 10)) and found.count() == 60
+    assert travelled == [(6, 54), (6, 54)]
+
+
+def test_a_filter_of_keys_never_loses_a_row(spark, monkeypatch):
+    rows = spark.range(-500, 500).withColumn("key", F.xxhash64("id"))
+    for flags in (1, 1 << 20):
+        monkeypatch.setattr(shards, "FLAGS", flags)
+        maybe, others = shards.split_by_key(rows, F.col("key"), rows.where("id % 5 = 0"), F.col("key"))
+        inside = {r.id for r in maybe.collect()}
+        assert inside >= set(range(-500, 500, 5)) and maybe.columns == rows.columns
+        assert inside | {r.id for r in others.collect()} == set(range(-500, 500)) and len(inside) + others.count() == 1000
+    assert len(inside) < 210
+
+
 def test_a_short_text_alone_has_no_window():
     for words in range(41):
         found = Anchored(pa.array([" ".join(f"w{i}" for i in range(words))]), 35)
