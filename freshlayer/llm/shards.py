@@ -17,8 +17,8 @@ FLAGS = 1 << 20  # whole numbers in a filter of keys, 64 bits each
 def split_by_key(rows: DataFrame, key: Column, found: DataFrame, found_key: Column) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key may be among those of ``found``, and the rows whose key is not.
 
-    Every task gets one bit for each hash of a key, 8 MB at most, so that only the first
-    rows need to travel to a join.  With very many keys more rows are among them."""
+    Every task gets a bit for each hash of a key, in ``FLAGS`` rows at most, so that only the
+    first rows need to travel to a join.  With very many keys more rows are among them."""
     names = rows.columns
     bits, flag = F.lit(FLAGS * 64), F.expr("shiftleft(1L, cast(_place % 64 as int))")
     flags = (
