@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from freshlayer.llm.storage import without
-from freshlayer.llm.word_tokens import CHARACTERS_A_WORD, PUNCTUATION, load, read_tokenizer, split_texts
+from freshlayer.llm.word_tokens import CHARACTERS_A_WORD, PUNCTUATION, lent, load, read_tokenizer, split_texts
 
 
 def _byte_characters() -> list[str]:
@@ -196,9 +196,10 @@ class PairIndexTokenizer:
         return found
 
 
+@lent
 @lru_cache(maxsize=1)
 def pair_index_tokenizer(description: str, decoding: bool = True) -> PairIndexTokenizer:
-    """One per Python worker: what it has learnt serves its later tasks too."""
+    """One per Python worker."""
     return PairIndexTokenizer(description, decoding)
 
 
@@ -217,18 +218,18 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     description = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pair_index_tokenizer(description.value)
-        for batch in batches:
-            counts, ids_digests, text_digests = [], [], []
-            for group in split_texts(batch.column("text")):
-                known.learn(set().union(*group))
-                for words in group:
-                    ids = b"".join(map(known.ids.__getitem__, words))
-                    counts.append(len(ids) // 4)
-                    ids_digests.append(hashlib.sha256(ids).hexdigest())
-                    text_digests.append(hashlib.sha256(b"".join(map(known.decoded.__getitem__, words))[:-1]).hexdigest())
-            columns = {c: batch.column(c) for c in names}
-            yield pa.RecordBatch.from_pydict(columns | dict(zip(made, (pa.array(counts, pa.int64()), ids_digests, text_digests))))
+        with pair_index_tokenizer(description.value) as known:
+            for batch in batches:
+                counts, ids_digests, text_digests = [], [], []
+                for group in split_texts(batch.column("text")):
+                    known.learn(set().union(*group))
+                    for words in group:
+                        ids = b"".join(map(known.ids.__getitem__, words))
+                        counts.append(len(ids) // 4)
+                        ids_digests.append(hashlib.sha256(ids).hexdigest())
+                        text_digests.append(hashlib.sha256(b"".join(map(known.decoded.__getitem__, words))[:-1]).hexdigest())
+                columns = {c: batch.column(c) for c in names}
+                yield pa.RecordBatch.from_pydict(columns | dict(zip(made, (pa.array(counts, pa.int64()), ids_digests, text_digests))))
 
     schema = StructType([f for f in docs.schema.fields if f.name in names] + [
         StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())

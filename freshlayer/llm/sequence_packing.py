@@ -32,29 +32,29 @@ def token_pieces(docs: DataFrame, tokenizer: str | None, capacity: int, end_id:
     end, size = np.uint32(end_id).tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_tokens(description.value)
-        for batch in batches:
-            row = 0
-            for group in split_texts(batch.column(1)):
-                known.learn(set().union(*group))
-                rows, piece, length, crc, ids = [], [], [], [], []
-                for words in group:
-                    data = b"".join(map(known.ids.__getitem__, words)) + end
-                    for k in range(0, len(data), size):
-                        part = data[k : k + size]
-                        rows.append(row)
-                        piece.append(k // size)
-                        length.append(len(part) // 4)
-                        crc.append(zlib.crc32(part))
-                        if keep_ids:
-                            ids.append(np.frombuffer(part, "<u4").astype(np.int32))
-                    row += 1
-                piece = np.array(piece, np.int32)
-                columns = {
-                    "doc_id": batch.column(0).take(pa.array(rows, pa.int64())), "piece": piece, "start": piece.astype(np.int64) * capacity,
-                    "length": np.array(length, np.int64), "ids_crc32": np.array(crc, np.int64),
-                }
-                yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(ids, pa.list_(pa.int32()))} if keep_ids else {}))
+        with word_tokens(description.value) as known:
+            for batch in batches:
+                row = 0
+                for group in split_texts(batch.column(1)):
+                    known.learn(set().union(*group))
+                    rows, piece, length, crc, ids = [], [], [], [], []
+                    for words in group:
+                        data = b"".join(map(known.ids.__getitem__, words)) + end
+                        for k in range(0, len(data), size):
+                            part = data[k : k + size]
+                            rows.append(row)
+                            piece.append(k // size)
+                            length.append(len(part) // 4)
+                            crc.append(zlib.crc32(part))
+                            if keep_ids:
+                                ids.append(np.frombuffer(part, "<u4").astype(np.int32))
+                        row += 1
+                    piece = np.array(piece, np.int32)
+                    columns = {
+                        "doc_id": batch.column(0).take(pa.array(rows, pa.int64())), "piece": piece, "start": piece.astype(np.int64) * capacity,
+                        "length": np.array(length, np.int64), "ids_crc32": np.array(crc, np.int64),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(ids, pa.list_(pa.int32()))} if keep_ids else {}))
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE + ", ids array<int>" * keep_ids)
 

@@ -63,33 +63,33 @@ def section_tokens(docs: DataFrame, sections: str, rule: str = "begin", tokenize
     description = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_tokens(description.value, True)
-        for batch in batches:
-            row, lengths = 0, batch.column(2).to_pylist()
-            for group in split_texts(batch.column(1)):
-                known.learn(set().union(*group))
-                rows, edges, counts = [], [], []
-                for words in group:
-                    parts = [known.spans[w] for w in words]
-                    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-                    tokens = np.frombuffer(b"".join(parts), np.int32).reshape(-1, 2).astype(np.int64)
-                    each = np.fromiter(map(len, parts), np.int64, len(parts)) // 8
-                    tokens += np.repeat(np.cumsum(sizes) - sizes, each)[:, None]
-                    total = int(sizes.sum()) - 1
-                    ends = np.minimum(np.cumsum(np.array(lengths[row] or [total], np.int64)), total)
-                    if ends[-1] < total:
-                        ends = np.append(ends, total)
-                    spans = np.stack([np.append(0, ends[:-1]), ends], 1)
-                    rows.append(np.full(len(spans), row))
-                    edges.append(spans)
-                    counts.append(attribute(tokens, spans, rule)[:-1])
-                    row += 1
-                section = np.concatenate([np.arange(len(x)) for x in counts])
-                span = np.concatenate(edges)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).take(pa.array(np.concatenate(rows))), "section": pa.array(section, pa.int32()),
-                    "begin": span[:, 0].copy(), "end": span[:, 1].copy(), "n_tokens": pa.array(np.concatenate(counts), pa.int64()),
-                })
+        with word_tokens(description.value, True) as known:
+            for batch in batches:
+                row, lengths = 0, batch.column(2).to_pylist()
+                for group in split_texts(batch.column(1)):
+                    known.learn(set().union(*group))
+                    rows, edges, counts = [], [], []
+                    for words in group:
+                        parts = [known.spans[w] for w in words]
+                        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+                        tokens = np.frombuffer(b"".join(parts), np.int32).reshape(-1, 2).astype(np.int64)
+                        each = np.fromiter(map(len, parts), np.int64, len(parts)) // 8
+                        tokens += np.repeat(np.cumsum(sizes) - sizes, each)[:, None]
+                        total = int(sizes.sum()) - 1
+                        ends = np.minimum(np.cumsum(np.array(lengths[row] or [total], np.int64)), total)
+                        if ends[-1] < total:
+                            ends = np.append(ends, total)
+                        spans = np.stack([np.append(0, ends[:-1]), ends], 1)
+                        rows.append(np.full(len(spans), row))
+                        edges.append(spans)
+                        counts.append(attribute(tokens, spans, rule)[:-1])
+                        row += 1
+                    section = np.concatenate([np.arange(len(x)) for x in counts])
+                    span = np.concatenate(edges)
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": batch.column(0).take(pa.array(np.concatenate(rows))), "section": pa.array(section, pa.int32()),
+                        "begin": span[:, 0].copy(), "end": span[:, 1].copy(), "n_tokens": pa.array(np.concatenate(counts), pa.int64()),
+                    })
 
     lengths = F.transform(F.col(sections).cast("array<int>"), lambda n: F.greatest(n, F.lit(0)))  # skips null
     return docs.select("doc_id", "text", lengths).mapInArrow(

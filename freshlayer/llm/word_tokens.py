@@ -10,7 +10,10 @@ from __future__ import annotations
 import json
 import os
 import string
-from functools import lru_cache
+import threading
+from collections.abc import Callable
+from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,8 @@ import pyarrow as pa
 PUNCTUATION = string.punctuation
 # What is kept of words may take as much memory as if each had so many characters.
 CHARACTERS_A_WORD = 12
+# Seconds for which a Python worker keeps what it has learnt without a task that uses it.
+KEPT = 5.0
 
 
 def read_tokenizer(path: str | None) -> str:
@@ -103,9 +108,43 @@ class WordTokens:
                     self.spans.update((w, data[2 * a : 2 * b]) for w, a, b in zip(group, cut, cut[1:]))
 
 
+def lent(cached: Callable) -> Callable[..., AbstractContextManager]:
+    """``cached``, a function with an ``lru_cache``, for use in a ``with`` statement.
+
+    A Python worker outlives its stage, so what one task has learnt serves the next.  The
+    cache is emptied ``KEPT`` seconds after the last use: the stages that follow need the
+    memory, hundreds of MB in each worker."""
+    users, timer, lock = 0, None, threading.Lock()
+
+    def forget() -> None:
+        with lock:
+            if not users:
+                cached.cache_clear()
+
+    @contextmanager
+    @wraps(cached)  # its name, by which tasks find it
+    def lend(*args, **kwargs):
+        nonlocal users, timer
+        with lock:
+            users += 1
+            if timer:
+                timer.cancel()
+        try:
+            yield cached(*args, **kwargs)
+        finally:
+            with lock:
+                users -= 1
+                timer = threading.Timer(KEPT, forget)
+                timer.daemon = True  # a worker may end before
+                timer.start()
+
+    return lend
+
+
+@lent
 @lru_cache(maxsize=2)
 def word_tokens(description: str, spans: bool = False) -> WordTokens:
-    """One per Python worker: what it has learnt serves its later tasks too."""
+    """One per Python worker."""
     return WordTokens(description, spans)
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
+import weakref
 
 import numpy as np
 
+from freshlayer.llm import word_tokens
 from freshlayer.llm.impact_search import build_index, search
 from freshlayer.llm.pair_index_bpe import PairIndexTokenizer
 from freshlayer.llm.token_attribution import section_tokens
@@ -53,3 +56,19 @@ def test_memory_does_not_grow_with_the_length_of_words():
             known.learn(words)
             assert words <= known.ids.keys()
             assert sum(map(len, known.ids)) <= 2 * 10_000 * CHARACTERS_A_WORD
+
+
+def test_a_worker_forgets_words_that_no_task_uses(monkeypatch):
+    monkeypatch.setattr(word_tokens, "KEPT", 0.3)
+    description = read_tokenizer(None)
+    with word_tokens.word_tokens(description) as known:
+        known.learn({"first"})
+        learnt = weakref.ref(known)
+        time.sleep(0.5)  # a task may take longer
+    with word_tokens.word_tokens(description) as known:
+        assert known is learnt() and "first" in known.ids
+    del known
+    ends = time.time() + 10
+    while learnt() and time.time() < ends:
+        time.sleep(0.05)
+    assert learnt() is None
