@@ -13,10 +13,11 @@ has the same words as a window that starts elsewhere, in the same or another tex
 3. A second pass keeps only the windows whose anchors the sketch takes for repeated
    and groups them exactly.
 
-The sketch grows with the corpus, in shards that each count their own anchors.  While it
-is small, every task gets all of it; beyond that, anchors travel to their shard, and the
-texts that hold repeated ones learn which.  Texts without any stay where they are, there
-and when the words are removed: only a text that may lose words is shuffled.
+The sketch grows with the corpus, in shards that each count their own anchors.  Few of its
+cells count two or more, so its shards are laid on top of each other until a quarter of the
+cells do, and every task gets the result.  Where even that is too large, anchors travel to
+their shard, and the texts that hold repeated ones learn which.  Texts without any stay where
+they are, there and when the words are removed: only a text that may lose words is shuffled.
 
 Windows that share an anchor travel as one row.  Rows with the same windows are
 counted before the shuffle, and only where one anchor has different rows are their
@@ -40,6 +41,7 @@ from freshlayer.llm.words import chain, mix, runs, word_hashes
 ANCHOR_WORDS = 12
 CELLS = 1 << 20  # cells in a row of a shard's sketch
 ROWS = 2  # hash functions of the sketch
+FULL = 4  # one in so many cells may count two or more where shards share them
 GATHERED = 1 << 19  # anchors that a task counts before it passes the counts on
 _POSITION = np.uint64((1 << 28) - 1)
 
@@ -115,7 +117,8 @@ def _sketch_shards(texts: DataFrame) -> int:
 
 
 def repeated_cells(texts: DataFrame, n: int, shards: int) -> DataFrame:
-    """``shard, filter``: for each shard, a bit for each cell that counts two or more."""
+    """``shard, filter, repeated``: for each shard, a bit for each cell that counts two or more,
+    and how many do."""
     width = ROWS * CELLS
 
     def counted(anchors: list[np.ndarray]) -> pa.RecordBatch:
@@ -141,7 +144,8 @@ def repeated_cells(texts: DataFrame, n: int, shards: int) -> DataFrame:
 
     def bits(shard: int, total: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
-            "shard": pa.array([shard], pa.int32()), "filter": pa.array([np.packbits(total > 1).tobytes()], pa.binary())
+            "shard": pa.array([shard], pa.int32()), "filter": pa.array([np.packbits(total > 1).tobytes()], pa.binary()),
+            "repeated": pa.array([np.count_nonzero(total > 1)], pa.int64()),
         })
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,13 +163,34 @@ def repeated_cells(texts: DataFrame, n: int, shards: int) -> DataFrame:
             yield bits(at, total)
 
     schema = "shard int, filter binary"
-    return texts.mapInArrow(count, schema).repartition("shard").sortWithinPartitions("shard").mapInArrow(add, schema)
+    counts = texts.mapInArrow(count, schema).repartition("shard").sortWithinPartitions("shard")
+    return counts.mapInArrow(add, schema + ", repeated long")
+
+
+def _shared_shards(sketch: DataFrame, shards: int) -> int:
+    """The fewest shards that hold all repeated cells of a sketch without being too full."""
+    repeated = sketch.agg(F.sum("repeated")).first()[0] or 0
+    fewest = 1
+    while fewest < shards and fewest * CELLS * ROWS < repeated * FULL:
+        fewest *= 2
+    return fewest
 
 
 def _in_every_task(sketch: DataFrame, shards: int) -> np.ndarray:
-    """All bits of a sketch, by shard."""
+    """The bits of a sketch, by shard; if it has more shards, those with the same last bits share one."""
+
+    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}  # altogether no more than every task gets
+        for batch in batches:
+            for shard, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = np.frombuffer(found.as_buffer(), np.uint8)
+                held[shard] = held[shard] | found if shard in held else found.copy()
+        for shard, found in held.items():
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "filter": pa.array([found.tobytes()], pa.binary())})
+
+    laid = sketch.select((F.col("shard") % shards).alias("shard"), "filter").repartition("shard").mapInArrow(lay, "shard int, filter binary")
     bits = np.zeros((shards, ROWS * CELLS // 8), np.uint8)
-    for shard, found in sketch.collect():  # as many bytes as the sketch has, whatever the corpus holds
+    for shard, found in laid.collect():  # as many bytes as every task gets, whatever the corpus holds
         bits[shard] = np.frombuffer(found, np.uint8)
     return bits
 
@@ -239,12 +264,13 @@ def repeated_windows(texts: DataFrame, n: int, most_cells: int) -> DataFrame:
     ``(word, size)``: so many windows, the first of which starts at that word."""
     spark = texts.sparkSession
     shards = _sketch_shards(texts)
-    sketch = repeated_cells(texts.select("text"), n, shards)
-    if shards * CELLS <= most_cells:
-        bits = spark.sparkContext.broadcast(_in_every_task(sketch, shards))
-        groups = stored(_candidates(texts, n, shards, bits), "windows")
+    sketch = stored(repeated_cells(texts.select("text"), n, shards), "sketch")
+    shared = _shared_shards(sketch, shards)
+    if shared * CELLS <= most_cells:
+        bits = spark.sparkContext.broadcast(_in_every_task(sketch, shared))
+        groups = stored(_candidates(texts, n, shared, bits), "windows")
     else:
-        groups = stored(_candidates(_marked(texts, n, stored(sketch, "sketch"), shards), n, shards), "windows")
+        groups = stored(_candidates(_marked(texts, n, sketch, shards), n, shards), "windows")
     same = ["anchor", "content"]
     kinds = stored(
         groups.groupBy(*same).agg(F.count("*").alias("times"), F.first("offset").alias("offset"), F.first("windows").alias("windows")),
@@ -271,7 +297,7 @@ def repeated_windows(texts: DataFrame, n: int, most_cells: int) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, n: int = 35, most_cells: int = 1 << 26) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, n: int = 35, most_cells: int = 1 << 28) -> DataFrame:
     """``docs`` with the text rid of every passage of ``n`` or more words that is found
     elsewhere too.
 
@@ -279,9 +305,9 @@ def remove_repeated_passages(docs: DataFrame, n: int = 35, most_cells: int = 1 <
     replace columns of those names.  A text from which words went is the words kept,
     joined by single spaces; other texts stay as they are, null too.  Words are runs
     of anything but ASCII white space.  Rows are texts of their own even where they
-    repeat an id or have none: a repeated row loses all its windows.  A sketch of up to
-    ``most_cells`` in a row is sent to every task (a quarter of a byte for a cell); a larger
-    one stays in shards, with the same result.
+    repeat an id or have none: a repeated row loses all its windows.  A sketch whose repeated
+    cells fit into ``most_cells`` in a row is sent to every task (a quarter of a byte for a
+    cell); a larger one stays in shards, with the same result.
     """
     docs = without(docs, "n_words", "n_removed")
     runs_name = fresh_name(docs, "runs")

@@ -178,6 +178,18 @@ def test_a_sketch_in_shards_drops_most_windows_that_occur_once(spark):
     assert 6 * 26 <= kept < 6 * 60
 
 
+def test_every_task_gets_a_sketch_with_few_repeated_cells(spark, monkeypatch):
+    """A sketch of eight shards whose repeated cells fit into one."""
+    rng = random.Random(10)
+    shared = prose(rng, 60)
+    docs = spark.createDataFrame([(i, f"{prose(rng, 90)} {shared if i % 10 == 0 else ''}") for i in range(60)], "doc_id long, text string")
+    monkeypatch.setattr(passage_dedup, "_sketch_shards", lambda texts: 8)
+    found = {m: sorted(map(tuple, remove_repeated_passages(docs, most_cells=m).collect())) for m in (0, 8 * passage_dedup.CELLS)}
+    monkeypatch.setattr(passage_dedup, "_marked", None)  # no text has to learn which anchors are repeated
+    assert sorted(map(tuple, remove_repeated_passages(docs, most_cells=passage_dedup.CELLS).collect())) == found[0] == found[8 * passage_dedup.CELLS]
+    assert [r[0] for r in found[0] if r[-1]] == list(range(0, 60, 10))
+
+
 def test_only_texts_that_may_lose_words_travel_to_a_join(spark, monkeypatch):
     rng, travelled = random.Random(9), []
     shared = prose(rng, 60)
